@@ -55,3 +55,44 @@ def round_half_even(c: Column, digits: int) -> Column:
 def one_decimal_text(c: Column) -> Column:
     """Text of a value already rounded to one decimal: 12.3, 8.0, -7.1."""
     return F.format_string("%.1f", c)
+
+
+# SQL-text builders.  Wide projections (15 features × several operations) are
+# sent to Spark as one expression string each, which keeps query construction
+# to a handful of calls instead of thousands of small ones.
+
+
+def sql_double(x: float) -> str:
+    """A double literal in Spark SQL (plain decimals would be DECIMAL literals)."""
+    if x != x:
+        return "CAST('NaN' AS DOUBLE)"
+    if x in (float("inf"), float("-inf")):
+        return f"CAST('{'-' if x < 0 else ''}Infinity' AS DOUBLE)"
+    return f"({float(x)!r}D)"
+
+
+def sql_name(name: str) -> str:
+    return f"`{name}`"
+
+
+def sql_finite(expr: str) -> str:
+    return f"(CASE WHEN isnan({expr}) OR abs({expr}) = CAST('Infinity' AS DOUBLE) THEN NULL ELSE {expr} END)"
+
+
+def sql_parse_number(expr: str) -> str:
+    trimmed = f"regexp_replace({expr}, '^[ \\\\t]+|[ \\\\t]+$', '')"
+    pattern = NUMBER_PATTERN.replace("\\", "\\\\")
+    return sql_finite(f"(CASE WHEN {trimmed} RLIKE '{pattern}' THEN try_cast({trimmed} AS DOUBLE) END)")
+
+
+def sql_to_double(name: str, dtype: DataType) -> str:
+    col = sql_name(name)
+    if isinstance(dtype, StringType):
+        return sql_parse_number(col)
+    if isinstance(dtype, NumericType):
+        return sql_finite(f"CAST({col} AS DOUBLE)")
+    return sql_parse_number(f"CAST({col} AS STRING)")
+
+
+def sql_clip(expr: str, lo: float, hi: float) -> str:
+    return f"(CASE WHEN {expr} < {sql_double(lo)} THEN {sql_double(lo)} WHEN {expr} > {sql_double(hi)} THEN {sql_double(hi)} ELSE {expr} END)"

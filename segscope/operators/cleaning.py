@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import to_double
+from ..functions.numeric import sql_clip, sql_double, sql_name, sql_to_double
 from ..schema import FEATURES, KEY, ORDER
 from ..session import persist
 from .quantiles import exact_quantiles
@@ -82,7 +82,7 @@ def keep_first(behaviour: DataFrame, profile: DataFrame, key: str = KEY, order:
 def coerce(df: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
     """Keep ``keep`` as they are and turn each of ``columns`` into a finite double or NULL."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(*keep, *[to_double(F.col(c), types[c]).alias(c) for c in columns])
+    return df.selectExpr(*[sql_name(c) for c in keep], *[f"{sql_to_double(c, types[c])} AS {sql_name(c)}" for c in columns])
 
 
 def clip_expr(c: Column, lo: float, hi: float) -> Column:
@@ -150,11 +150,14 @@ def clean(
     if empty:
         kept.unpersist()
         raise EmptyFeatureError(f"features without any value: {', '.join(empty)}")
-    imputed = kept.select(key, *[F.coalesce(F.col(f), F.lit(medians[f])).alias(f) for f in features])
+    imputed = kept.selectExpr(
+        sql_name(key), *[f"coalesce({sql_name(f)}, {sql_double(medians[f])}) AS {sql_name(f)}" for f in features]
+    )
     raw_bounds = iqr_bounds(imputed, features, whisker, exact_limit=exact_limit)
     bounds = {f: raw_bounds[(f,)] for f in features}
-    cleaned = imputed.select(
-        key, *[clip_expr(F.col(f), bounds[f]["lower"], bounds[f]["upper"]).alias(f) for f in features]
+    cleaned = imputed.selectExpr(
+        sql_name(key),
+        *[f"{sql_clip(sql_name(f), bounds[f]['lower'], bounds[f]['upper'])} AS {sql_name(f)}" for f in features],
     )
     return Cleaning(joined, kept, imputed, cleaned, features, medians, bounds)
 
@@ -163,7 +166,7 @@ def outlier_counts(imputed: DataFrame, bounds: dict[str, dict]) -> dict[str, int
     """Values strictly outside each feature's fences, in one aggregate."""
     row = imputed.agg(
         *[
-            F.count_if((F.col(f) < F.lit(b["lower"])) | (F.col(f) > F.lit(b["upper"]))).alias(f)
+            F.expr(f"count_if({sql_name(f)} < {sql_double(b['lower'])} OR {sql_name(f)} > {sql_double(b['upper'])})").alias(f)
             for f, b in bounds.items()
         ]
     ).collect()[0]

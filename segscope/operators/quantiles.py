@@ -36,13 +36,8 @@ MAX_KEYS = 200_000
 
 def to_long(df: DataFrame, features: list[str], by: tuple[str, ...] = ()) -> DataFrame:
     """Unpivot ``features`` into (by..., feature, value) rows; NULL values are dropped."""
-    pairs = F.array(
-        *[
-            F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-            for f in features
-        ]
-    )
-    return df.select(*by, F.inline(pairs)).where(F.col("value").isNotNull())
+    pairs = ", ".join(f"named_struct('feature', '{f}', 'value', CAST(`{f}` AS DOUBLE))" for f in features)
+    return df.selectExpr(*[f"`{b}`" for b in by], f"inline(array({pairs}))").where("value IS NOT NULL")
 
 
 @dataclass
