@@ -109,9 +109,7 @@ def run_sweep(p: Prepared, max_k: int = 8, n_init: int = 10, seed: int = 29,
     ks = list(range(2, min(max_k, p.n - 1) + 1))
     if len(ks) < 2:
         raise ValueError("fewer than two candidate k")
-    vecs = K.vectors(p.z, FEATURES, rows=p.n)
-    fits = K.fit_many(vecs, ks, n_init=n_init, seed=seed)
-    vecs.unpersist()
+    fits = K.fit_many(p.z, KEY, FEATURES, ks, n_init=n_init, seed=seed)
     labelled = p.z.select(
         KEY, *FEATURES, *[F.expr(K.nearest_sql(fits[k].centres, FEATURES)).alias(f"k{k}") for k in ks]
     )
@@ -154,9 +152,7 @@ class Segmentation:
 def fit_segments(p: Prepared, k: int, fit: K.Fit | None = None, n_init: int = 10, seed: int = 29) -> Segmentation:
     """Best-of-``n_init`` k-means at k, polished to a fixed point, ids ordered by mean spend."""
     if fit is None:
-        vecs = K.vectors(p.z, FEATURES, rows=p.n)
-        fit = K.fit_many(vecs, [k], n_init=n_init, seed=seed)[k]
-        vecs.unpersist()
+        fit = K.fit_many(p.z, KEY, FEATURES, [k], n_init=n_init, seed=seed)[k]
     centres = K.polish(p.z, FEATURES, fit.centres)
     order = K.order_by_column(p.z, FEATURES, centres, SPEND)
     centres = [centres[old] for old in order]
@@ -386,3 +382,29 @@ def score_with_forest(spark: SparkSession, tables_dir: str, root: str | None = N
     return scored.join(pred, "request_id", "left").select(
         "request_id", "customer_id", "run_id", "cluster", "strategy", "forest_cluster", "error"
     )
+
+
+def segment_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and segment centres on two maps: principal components, and hours against spend.
+
+    Centres are the unrounded feature means of each segment's customers; on the
+    PCA map they are standardised with the customers' scaler and projected on
+    the same two components.
+    """
+    p = prepare(spark, tables_dir)
+    proj = _projection(p)
+    model = latest_model(spark, tables_dir)
+    seg = persist(p.cleaning.cleaned.select("*", model.assign().alias("cluster")))
+    z = p.scaler.transform(seg, [KEY, "cluster"])
+    centres = seg.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES])
+    centre_z = p.scaler.transform(centres, ["cluster"])
+    pc = [proj.pc_sql(0), proj.pc_sql(1)]
+    customers_pca = z.selectExpr("'pca' AS view", "'customer' AS kind", f"CAST(`{KEY}` AS BIGINT) AS id", "cluster",
+                                 f"{pc[0]} AS x", f"{pc[1]} AS y")
+    centres_pca = centre_z.selectExpr("'pca' AS view", "'centre' AS kind", "CAST(cluster AS BIGINT) AS id", "cluster",
+                                      f"{pc[0]} AS x", f"{pc[1]} AS y")
+    customers_biz = seg.selectExpr("'business' AS view", "'customer' AS kind", f"CAST(`{KEY}` AS BIGINT) AS id",
+                                   "cluster", "hours_month AS x", "spend_month AS y")
+    centres_biz = centres.selectExpr("'business' AS view", "'centre' AS kind", "CAST(cluster AS BIGINT) AS id",
+                                     "cluster", "hours_month AS x", "spend_month AS y")
+    return customers_pca.unionByName(centres_pca).unionByName(customers_biz).unionByName(centres_biz)
