@@ -79,10 +79,19 @@ def sql_finite(expr: str) -> str:
     return f"(CASE WHEN isnan({expr}) OR abs({expr}) = CAST('Infinity' AS DOUBLE) THEN NULL ELSE {expr} END)"
 
 
-def sql_parse_number(expr: str) -> str:
-    trimmed = f"regexp_replace({expr}, '^[ \\\\t]+|[ \\\\t]+$', '')"
+def sql_trim(expr: str) -> str:
+    """Remove leading and trailing ASCII spaces and tabs."""
+    return f"regexp_replace({expr}, '^[ \\\\t]+|[ \\\\t]+$', '')"
+
+
+def sql_number_from_trimmed(trimmed: str) -> str:
+    """A trimmed text as a double when it is a plain decimal number, else NULL (may be NaN/inf)."""
     pattern = NUMBER_PATTERN.replace("\\", "\\\\")
-    return sql_finite(f"(CASE WHEN {trimmed} RLIKE '{pattern}' THEN try_cast({trimmed} AS DOUBLE) END)")
+    return f"(CASE WHEN {trimmed} RLIKE '{pattern}' THEN try_cast({trimmed} AS DOUBLE) END)"
+
+
+def sql_parse_number(expr: str) -> str:
+    return sql_finite(sql_number_from_trimmed(sql_trim(expr)))
 
 
 def sql_to_double(name: str, dtype: DataType) -> str:

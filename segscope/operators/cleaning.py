@@ -22,7 +22,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import sql_clip, sql_double, sql_name, sql_to_double
+from pyspark.sql.types import StringType
+
+from ..functions.numeric import (
+    sql_clip,
+    sql_double,
+    sql_finite,
+    sql_name,
+    sql_number_from_trimmed,
+    sql_to_double,
+    sql_trim,
+)
 from ..schema import FEATURES, KEY, ORDER
 from ..session import persist
 from .quantiles import exact_quantiles
@@ -79,10 +89,44 @@ def keep_first(behaviour: DataFrame, profile: DataFrame, key: str = KEY, order:
     return integrate(first_per_key(behaviour, key, order), profile, key)
 
 
+def kept_features(behaviour: DataFrame, profile: DataFrame, features: list[str], key: str = KEY,
+                  order: str = ORDER) -> DataFrame:
+    """First joined line per customer with its features coerced to doubles.
+
+    Only the key, the order and the features travel through the deduplication,
+    so the scans read no other column.
+    """
+    b_cols = [key, order, *[f for f in features if f in behaviour.columns]]
+    p_cols = [key, *[f for f in features if f in profile.columns and f not in behaviour.columns]]
+    first = keep_first(behaviour.select(*b_cols), profile.select(*p_cols), key, order)
+    present = [f for f in features if f in first.columns]
+    return coerce(first, present, [key])
+
+
 def coerce(df: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
-    """Keep ``keep`` as they are and turn each of ``columns`` into a finite double or NULL."""
+    """Keep ``keep`` as they are and turn each of ``columns`` into a finite double or NULL.
+
+    Three stacked projections (trimmed text, parsed number, finite check) so
+    that each text is trimmed and parsed once per row; Catalyst keeps costly
+    expressions that are referenced twice in their own projection.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.selectExpr(*[sql_name(c) for c in keep], *[f"{sql_to_double(c, types[c])} AS {sql_name(c)}" for c in columns])
+    texts = [c for c in columns if isinstance(types[c], StringType)]
+    staged = df.selectExpr(
+        *[sql_name(c) for c in keep],
+        *[sql_name(c) for c in columns if c not in texts],
+        *[f"{sql_trim(sql_name(c))} AS `_t_{c}`" for c in texts],
+    )
+    numbers = staged.selectExpr(
+        *[sql_name(c) for c in keep],
+        *[
+            (f"{sql_number_from_trimmed(f'`_t_{c}`')} AS `_n_{c}`" if c in texts else f"{sql_to_double(c, types[c])} AS `_n_{c}`")
+            for c in columns
+        ],
+    )
+    return numbers.selectExpr(
+        *[sql_name(c) for c in keep], *[f"{sql_finite(f'`_n_{c}`')} AS {sql_name(c)}" for c in columns]
+    )
 
 
 def clip_expr(c: Column, lo: float, hi: float) -> Column:
@@ -143,7 +187,7 @@ def clean(
     if missing:
         raise MissingColumnsError(f"inputs lack feature columns: {', '.join(missing)}")
     joined = integrate(behaviour, profile, key)
-    kept = persist(coerce(keep_first(behaviour, profile, key, order), features, [key]))
+    kept = persist(kept_features(behaviour, profile, features, key, order))
     med = exact_quantiles(kept, features, {"median": 0.5}, exact_limit=exact_limit)
     medians = {f: med[(f,)]["median"] for f in features}
     empty = [f for f in features if medians[f] is None]

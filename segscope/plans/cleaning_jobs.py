@@ -11,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import to_double
 from ..operators import cleaning as C
 from ..operators import quality as Q
-from ..operators.quantiles import exact_quantiles
 from ..schema import BEHAVIOUR_FEATURES, FEATURES, KEY, ORDER
 from ..session import new_work_dir
 from ..sources.tables import read_table
@@ -51,8 +49,7 @@ def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers whose first line has all 15 features present, before imputation."""
     behaviour, profile = _inputs(spark, tables_dir)
-    kept = C.coerce(C.keep_first(behaviour, profile), FEATURES, [KEY])
-    return kept.na.drop(subset=FEATURES)
+    return C.kept_features(behaviour, profile, FEATURES).na.drop(subset=FEATURES)
 
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,8 +77,7 @@ def clean_and_integrate(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULLs per feature before and after imputation, plus an 'all' total row."""
     behaviour, profile = _inputs(spark, tables_dir)
-    kept = C.coerce(C.keep_first(behaviour, profile), FEATURES, [KEY])
-    counts = Q.null_counts(kept, FEATURES)
+    counts = Q.null_counts(C.kept_features(behaviour, profile, FEATURES), FEATURES)
     rows = [(f, b, a) for f, (b, a) in counts.items()]
     rows.append(("all", sum(r[1] for r in rows), sum(r[2] for r in rows)))
     return Q.long_frame(spark, rows, "feature string, nulls_before bigint, nulls_after bigint")
@@ -308,7 +304,7 @@ def preflight(behaviour: DataFrame, profile: DataFrame, features: list[str] | No
     joined_rows = joined.count()
     checks.append(("joined_rows", joined_rows > 0, joined_rows))
     present = [f for f in features if f in joined.columns]
-    kept = C.coerce(C.keep_first(behaviour, profile), present, [KEY])
+    kept = C.kept_features(behaviour, profile, present)
     row = kept.agg(F.count("*").alias("_n"), *[F.count(f).alias(f) for f in present]).collect()[0]
     usable = sum(1 for f in present if row[f] > 0)
     checks.append(("features", usable == len(features), usable))
