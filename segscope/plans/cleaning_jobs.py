@@ -8,13 +8,16 @@ folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning as C
 from ..operators import quality as Q
 from ..schema import BEHAVIOUR_FEATURES, FEATURES, KEY, ORDER
-from ..session import new_work_dir
+from ..session import new_work_dir, shared_dir
 from ..sources.tables import read_table
 
 BEHAVIOUR = "viewing_activity"
@@ -334,3 +337,46 @@ def validate_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     checks = preflight(behaviour, profile)
     require_preflight(checks, behaviour, profile)
     return spark.createDataFrame(checks, "check string, passed boolean, observed bigint")
+
+
+# ---------------------------------------------------------------------------
+# The cleaned snapshot that downstream jobs share.
+
+
+def input_fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
+    """A fingerprint of the input files: path, size and modification time of every file.
+
+    Read from Spark's file metadata columns; no data column is read.
+    """
+    parts = []
+    for name in names:
+        meta = read_table(spark, tables_dir, name).select(
+            F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("h")
+        )
+        row = meta.distinct().agg(F.count("*").alias("n"), F.sum("h").alias("s")).collect()[0]
+        parts.append(f"{name}:{row['n']}:{row['s']}")
+    return hashlib.sha1("|".join([tables_dir.rstrip("/"), *parts]).encode()).hexdigest()[:20]
+
+
+def cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned customers, computed once per version of the inputs and shared.
+
+    The table is written to a new folder in the shared folder and then named
+    in a small pointer table, so readers never see a half-written table.  A
+    later call with unchanged input files reads it back instead of joining,
+    deduplicating and cleaning again; changed files give a new fingerprint.
+    """
+    root = f"{shared_dir(spark)}/segscope/cleaned/{input_fingerprint(spark, tables_dir, [BEHAVIOUR, PROFILE])}"
+    try:
+        current = spark.read.parquet(f"{root}/current").collect()
+        if current:
+            return spark.read.parquet(current[0]["path"])
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+    c = run_cleaning(spark, tables_dir)
+    data = f"{root}/data-{uuid.uuid4().hex[:12]}"
+    c.cleaned.write.mode("overwrite").parquet(data)
+    c.release()
+    spark.createDataFrame([(data,)], "path string").coalesce(1).write.mode("overwrite").parquet(f"{root}/current")
+    return spark.read.parquet(data)

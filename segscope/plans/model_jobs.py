@@ -17,17 +17,16 @@ from pyspark.sql import functions as F
 from ..functions.numeric import round_half_even
 from ..operators import audit as A
 from ..operators import kmeans as K
-from ..operators.cleaning import Cleaning
 from ..operators.elbow import choose_k
 from ..operators.scaling import Projection, Scaler, fit_pca, fit_scaler
 from ..operators.scoring import parse, recommend, score
 from ..operators.silhouette import silhouettes
 from ..operators.ward import ward
 from ..schema import FEATURES, KEY, SPEND
-from ..session import new_work_dir, persist, shared_dir
+from ..session import cut_lineage, new_work_dir, persist, shared_dir
 from ..sources import model_store
 from ..sources.tables import read_table
-from .cleaning_jobs import BEHAVIOUR, PROFILE, SUMMARY_DDL, run_cleaning, summary_row
+from .cleaning_jobs import BEHAVIOUR, PROFILE, SUMMARY_DDL, cleaned_table, run_cleaning, summary_row
 from .segment_jobs import latest_model, segmented
 
 # Above this many customers, silhouettes are estimated from a hash sample of
@@ -37,29 +36,33 @@ SILHOUETTE_SAMPLE = 20_000
 
 @dataclass
 class Prepared:
-    cleaning: Cleaning
+    cleaned: DataFrame
     scaler: Scaler
     z: DataFrame
     n: int
 
     def release(self) -> None:
         self.z.unpersist()
-        self.cleaning.release()
 
 
 def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
-    """Cleaned and standardised customers, persisted for the fits that follow."""
-    cleaning = run_cleaning(spark, tables_dir)
-    scaler = fit_scaler(cleaning.cleaned, FEATURES)
-    z = persist(scaler.transform(cleaning.cleaned, [KEY]))
-    return Prepared(cleaning, scaler, z, z.count())
+    """Cleaned and standardised customers, checkpointed for the many passes that follow.
+
+    The checkpoint goes to the shared checkpoint folder, so an executor lost
+    during the sweep costs a re-read of that table, not a replay of the join
+    and deduplication.
+    """
+    cleaned = cleaned_table(spark, tables_dir)
+    scaler = fit_scaler(cleaned, FEATURES)
+    z = persist(cut_lineage(scaler.transform(cleaned, [KEY])))
+    return Prepared(cleaned, scaler, z, z.count())
 
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cleaned feature centred and scaled by its population standard deviation."""
-    cleaning = run_cleaning(spark, tables_dir)
-    scaler = fit_scaler(cleaning.cleaned, FEATURES)
-    return scaler.transform(cleaning.cleaned, [KEY])
+    cleaned = cleaned_table(spark, tables_dir)
+    scaler = fit_scaler(cleaned, FEATURES)
+    return scaler.transform(cleaned, [KEY])
 
 
 def _projection(p: Prepared) -> Projection:
@@ -174,7 +177,7 @@ def kmeans_segments(spark: SparkSession, tables_dir: str, k: int | None = None)
 def _saved_segments(spark: SparkSession, tables_dir: str, p: Prepared) -> DataFrame:
     """z-values of the cleaned customers with the segment of the newest saved run."""
     model = latest_model(spark, tables_dir)
-    labels = p.cleaning.cleaned.select(KEY, model.assign().alias("cluster"))
+    labels = p.cleaned.select(KEY, model.assign().alias("cluster"))
     return persist(p.z.join(labels, KEY))
 
 
@@ -298,7 +301,9 @@ def train(spark: SparkSession, tables_dir: str, root: str | None = None, max_k:
         split = A.stratified_split(seg.labels, KEY, seed=seed)
         forest = A.forest_audit(p.z, split.drop("cluster").join(seg.labels, KEY), KEY, FEATURES, seed=seed)
     challenger = _challenger(p, sweep.k)
-    summary = summary_row(p.cleaning, [BEHAVIOUR, PROFILE])
+    cleaning = run_cleaning(spark, tables_dir)
+    summary = summary_row(cleaning, [BEHAVIOUR, PROFILE])
+    cleaning.release()
     r = proj.ratios
     doc = (
         run_id, sweep.k, sweep.k, p.n, trained_at, sweep.method, takeaway(sweep.k, final["silhouette"]),
@@ -394,7 +399,7 @@ def segment_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = prepare(spark, tables_dir)
     proj = _projection(p)
     model = latest_model(spark, tables_dir)
-    seg = persist(p.cleaning.cleaned.select("*", model.assign().alias("cluster")))
+    seg = persist(p.cleaned.select("*", model.assign().alias("cluster")))
     z = p.scaler.transform(seg, [KEY, "cluster"])
     centres = seg.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES])
     centre_z = p.scaler.transform(centres, ["cluster"])

@@ -16,7 +16,7 @@ from ..operators import profiles as P
 from ..schema import FEATURES, KEY, KPIS
 from ..session import new_work_dir
 from ..sources.tables import read_table
-from .cleaning_jobs import run_cleaning
+from .cleaning_jobs import cleaned_table
 
 MODELS = "segment_models"
 
@@ -28,8 +28,7 @@ def latest_model(spark: SparkSession, tables_dir: str) -> M.SegmentModel:
 def segmented(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, M.SegmentModel]:
     """Cleaned customers with the cluster of the newest complete run."""
     model = latest_model(spark, tables_dir)
-    cleaning = run_cleaning(spark, tables_dir)
-    return M.assign_segments(cleaning.cleaned, model), model
+    return M.assign_segments(cleaned_table(spark, tables_dir), model), model
 
 
 def load_latest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
