@@ -80,8 +80,12 @@ scored AS (
   FROM parsed p LEFT JOIN (
     SELECT request_id, cluster FROM req_dist QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY d, cluster) = 1
   ) d ON d.request_id = p.request_id
+),
+counts AS (
+  SELECT coalesce(lower(trim(channel)), 'unknown') AS channel, cluster, CAST(count(*) AS BIGINT) AS requests
+  FROM scored WHERE error IS NULL
+  GROUP BY 1, 2
 )
-SELECT coalesce(lower(trim(channel)), 'unknown') AS channel, cluster, CAST(count(*) AS BIGINT) AS requests,
-  (CASE WHEN round_even(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY coalesce(lower(trim(channel)), 'unknown')) * 10.0, 0) / 10.0 = 0 THEN 0.0 ELSE round_even(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY coalesce(lower(trim(channel)), 'unknown')) * 10.0, 0) / 10.0 END) AS share_pct
-FROM scored WHERE error IS NULL
-GROUP BY ALL
+SELECT channel, cluster, requests,
+  (CASE WHEN round_even(100.0 * requests / sum(requests) OVER (PARTITION BY channel) * 10.0, 0) / 10.0 = 0 THEN 0.0 ELSE round_even(100.0 * requests / sum(requests) OVER (PARTITION BY channel) * 10.0, 0) / 10.0 END) AS share_pct
+FROM counts
