@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import cleaning as C
 from ..operators import quality as Q
 from ..schema import BEHAVIOUR_FEATURES, FEATURES, KEY, ORDER
-from ..session import new_work_dir, shared_dir
+from ..session import new_work_dir, persist, shared_dir
 from ..sources.tables import read_table
 
 BEHAVIOUR = "viewing_activity"
@@ -208,7 +208,7 @@ def _null_cells(df: DataFrame, features: list[str]) -> int:
 def quality_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, NULL cells, duplicate rows and outlying cells before and after cleaning."""
     c = run_cleaning(spark, tables_dir)
-    before = C.coerce(c.joined, c.features, [KEY])
+    before = persist(C.coerce(c.joined, c.features, [KEY]))
     after = c.cleaned
     metrics = []
     rows_b, dup_b = Q.surplus_rows(before)
@@ -217,6 +217,7 @@ def quality_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     metrics.append(("nulls", _null_cells(before, c.features), _null_cells(after, c.features)))
     metrics.append(("duplicates", dup_b, dup_a))
     metrics.append(("outliers", Q.outlying_cells(before, c.features), Q.outlying_cells(after, c.features)))
+    before.unpersist()
     c.release()
     return spark.createDataFrame(metrics, "metric string, before bigint, after bigint")
 

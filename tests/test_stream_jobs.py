@@ -106,3 +106,21 @@ def test_scoring_stream_restart_outputs_each_request_once(spark, sf_small):
     got = S.read_scored(spark, out)
     assert got.count() == got.select("request_id").distinct().count()
     assert_same(got, sf_small, reference_sql("score_request_stream"))
+
+
+def test_segment_mix_resumes_without_double_counting(spark, sf_small):
+    work = tempfile.mkdtemp(prefix="mix-")
+    pieces = _split_into_files(spark, os.path.join(sf_small, "scoring_requests.parquet"),
+                               os.path.join(work, "pieces"), "request_id", pieces=3)
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    model = load_model(spark.read.parquet(os.path.join(sf_small, "segment_models.parquet")))
+    for i, piece in enumerate(pieces):
+        for name in os.listdir(piece):
+            if name.endswith(".parquet"):
+                shutil.copy(os.path.join(piece, name), os.path.join(source, f"p{i}-{name}"))
+        S.segment_mix_stream(spark, source, out, ckpt, model)
+        if i == 1:
+            _drop_last_commit(ckpt)
+    assert_same(S.read_mix(spark, out), sf_small, reference_sql("scored_segment_mix"))
