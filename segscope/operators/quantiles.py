@@ -5,7 +5,8 @@ buffer, which does not survive a hot group at scale.  This operator keeps the
 exact definition (sorted values, position p·(n−1), linear interpolation
 ``lo + (hi − lo)·d``) but only ever sorts a bounded slice of a group:
 
-1. one aggregate counts the non-null values per (group, feature);
+1. one aggregate counts the non-null values per (group, feature), directly
+   on the wide rows when there are no groups;
 2. while a wanted rank lies in a slice larger than ``exact_limit``, a
    ``percentile_approx`` sketch over the slice proposes a narrower bracket and
    one counting aggregate places the rank exactly (below, on an edge value,
@@ -82,16 +83,23 @@ def order_statistics(
     slices = [
         _Slice(k, NEG_INF, POS_INF, 0, sizes[k], set(r)) for k, r in wanted.items() if r
     ]
-    rounds = 0
-    while True:
-        big = [s for s in slices if s.size > exact_limit]
-        if not big or rounds >= max_rounds:
-            break
-        rounds += 1
-        slices = [s for s in slices if s.size <= exact_limit] + _narrow(
-            spark, long, key_cols, key_types, big, grid, accuracy, result
-        )
-    _pick(spark, long, key_cols, key_types, slices, result)
+    narrowing = any(s.size > exact_limit for s in slices)
+    if narrowing:
+        long = persist(long)
+    try:
+        rounds = 0
+        while True:
+            big = [s for s in slices if s.size > exact_limit]
+            if not big or rounds >= max_rounds:
+                break
+            rounds += 1
+            slices = [s for s in slices if s.size <= exact_limit] + _narrow(
+                spark, long, key_cols, key_types, big, grid, accuracy, result
+            )
+        _pick(spark, long, key_cols, key_types, slices, result)
+    finally:
+        if narrowing:
+            long.unpersist()
     return result
 
 
@@ -214,21 +222,23 @@ def exact_quantiles(
     feature has no value at all is returned with ``n`` 0 and ``None`` quantiles.
     Only non-empty keys appear for grouped input.
     """
-    long = persist(to_long(df, features, by))
-    try:
-        key_cols = [*by, "feature"]
+    long = to_long(df, features, by)
+    key_cols = [*by, "feature"]
+    if by:
         counts = long.groupBy(*key_cols).agg(F.count("*").alias("n")).limit(MAX_KEYS + 1).collect()
         if len(counts) > MAX_KEYS:
             raise ValueError("too many groups for per-group quantiles")
         sizes = {tuple(r[c] for c in key_cols): r["n"] for r in counts}
-        wanted: dict[tuple, set[int]] = {}
-        plan: dict[tuple, dict[str, tuple[int, int, float]]] = {}
-        for k, n in sizes.items():
-            plan[k] = {name: interpolation_ranks(n, p) for name, p in probs.items()}
-            wanted[k] = {r for (r0, r1, _) in plan[k].values() for r in (r0, r1)}
-        values = order_statistics(long, by, wanted, sizes, exact_limit=exact_limit, **tuning)
-    finally:
-        long.unpersist()
+    else:
+        # One pass over the wide rows counts every feature's values.
+        row = df.agg(*[F.count(f).alias(f"n{i}") for i, f in enumerate(features)]).collect()[0]
+        sizes = {(f,): row[f"n{i}"] for i, f in enumerate(features) if row[f"n{i}"] > 0}
+    wanted: dict[tuple, set[int]] = {}
+    plan: dict[tuple, dict[str, tuple[int, int, float]]] = {}
+    for k, n in sizes.items():
+        plan[k] = {name: interpolation_ranks(n, p) for name, p in probs.items()}
+        wanted[k] = {r for (r0, r1, _) in plan[k].values() for r in (r0, r1)}
+    values = order_statistics(long, by, wanted, sizes, exact_limit=exact_limit, **tuning)
     out: dict[tuple, dict[str, float]] = {}
     for k, n in sizes.items():
         row: dict[str, float] = {"n": n}
