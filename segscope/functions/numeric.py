@@ -15,33 +15,6 @@ from pyspark.sql.types import DataType, NumericType, StringType
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def trim_blanks(c: Column) -> Column:
-    """Remove leading and trailing ASCII spaces and tabs (and nothing else)."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
-
-
-def finite_or_null(c: Column) -> Column:
-    """NaN and infinities become NULL, so they never reach a sort or an average."""
-    return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None)).otherwise(c)
-
-
-def parse_number(text: Column) -> Column:
-    """Strict text-to-double: anything that is not a plain decimal number is NULL."""
-    t = trim_blanks(text)
-    return finite_or_null(
-        F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    )
-
-
-def to_double(c: Column, dtype: DataType) -> Column:
-    """Coerce a column of any input type to a finite double or NULL."""
-    if isinstance(dtype, StringType):
-        return parse_number(c)
-    if isinstance(dtype, NumericType):
-        return finite_or_null(c.cast("double"))
-    return parse_number(c.cast("string"))
-
-
 def round_half_even(c: Column, digits: int) -> Column:
     """Scale, round half to even, unscale: the rounding of NumPy and pandas.
 

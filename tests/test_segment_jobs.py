@@ -70,3 +70,13 @@ def test_no_complete_run_is_not_trained(spark):
 
     with pytest.raises(NotTrainedError, match="not trained"):
         latest_run_rows(df.withColumn("trained_at", df.trained_at.cast("timestamp")))
+
+
+def test_cluster_labels_parse_back_to_their_ids(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from segscope.functions.text import cluster_from_label
+
+    labels = J.segment_labels(spark, sf_small).where("kind = 'cluster'")
+    back = labels.select(F.col("name").cast("int").alias("id"), cluster_from_label(F.col("label")).alias("parsed"))
+    assert back.where("id <> parsed").count() == 0 and back.count() >= 1
