@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from segscope.operators import audit as A
-from segscope.operators import kmeans as K
 from segscope.operators.elbow import choose_k, elbow
 from segscope.operators.model import NotTrainedError
 from segscope.operators.silhouette import silhouettes
@@ -203,3 +202,19 @@ def test_training_job_saves_a_complete_run(spark, sf_small):
     scored = J.score_with_forest(spark, sf_small, root=root)
     ok = scored.where("error IS NULL")
     assert ok.where("forest_cluster IS NULL").count() == 0 and ok.count() > 0
+
+
+def test_segment_map_places_every_customer_and_centre(spark, sf_small):
+    got = J.segment_map(spark, sf_small)
+    seg = SJ.segment_customers(spark, sf_small)
+    n = seg.count()
+    counts = {(r["view"], r["kind"]): r["count"] for r in got.groupBy("view", "kind").count().collect()}
+    k = seg.select("cluster").distinct().count()
+    assert counts == {("pca", "customer"): n, ("pca", "centre"): k, ("business", "customer"): n, ("business", "centre"): k}
+    means = {r["cluster"]: r for r in seg.groupBy("cluster").agg(F.avg("hours_month").alias("h"),
+                                                                  F.avg("spend_month").alias("s")).collect()}
+    for r in got.where("view = 'business' AND kind = 'centre'").collect():
+        assert r["x"] == pytest.approx(means[r["cluster"]]["h"]) and r["y"] == pytest.approx(means[r["cluster"]]["s"])
+    pcs = {r[KEY]: (r["pc1"], r["pc2"]) for r in J.pca_projection(spark, sf_small).collect()}
+    for r in got.where("view = 'pca' AND kind = 'customer'").limit(50).collect():
+        assert (r["x"], r["y"]) == pytest.approx(pcs[r["id"]])
