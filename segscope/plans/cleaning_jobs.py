@@ -28,9 +28,9 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, tables_dir, BEHAVIOUR), read_table(spark, tables_dir, PROFILE)
 
 
-def run_cleaning(spark: SparkSession, tables_dir: str, **options) -> C.Cleaning:
-    behaviour, profile = _inputs(spark, tables_dir)
-    return C.clean(behaviour, profile, **options)
+def run_cleaning(spark: SparkSession, tables_dir: str, profile: DataFrame | None = None, **options) -> C.Cleaning:
+    behaviour, primary = _inputs(spark, tables_dir)
+    return C.clean(behaviour, primary if profile is None else profile, **options)
 
 
 def integrate_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

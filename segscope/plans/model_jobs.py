@@ -25,9 +25,10 @@ from ..operators.ward import ward
 from ..schema import FEATURES, KEY, SPEND
 from ..session import cut_lineage, new_work_dir, persist, shared_dir
 from ..sources import model_store
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 from .cleaning_jobs import BEHAVIOUR, PROFILE, SUMMARY_DDL, cleaned_table, run_cleaning, summary_row
 from .segment_jobs import latest_model, segmented
+from .source_jobs import profiles_with_fallback
 
 # Above this many customers, silhouettes are estimated from a hash sample of
 # anchors (each scored exactly against every customer); below, they are exact.
@@ -301,8 +302,11 @@ def train(spark: SparkSession, tables_dir: str, root: str | None = None, max_k:
         split = A.stratified_split(seg.labels, KEY, seed=seed)
         forest = A.forest_audit(p.z, split.drop("cluster").join(seg.labels, KEY), KEY, FEATURES, seed=seed)
     challenger = _challenger(p, sweep.k)
-    cleaning = run_cleaning(spark, tables_dir)
-    summary = summary_row(cleaning, [BEHAVIOUR, PROFILE])
+    profile, used = profiles_with_fallback(
+        spark, table_path(tables_dir, PROFILE), table_path(tables_dir, "profile_staging")
+    )
+    cleaning = run_cleaning(spark, tables_dir, profile=profile)
+    summary = summary_row(cleaning, [BEHAVIOUR, PROFILE if used == "primary" else "profile_staging"])
     cleaning.release()
     r = proj.ratios
     doc = (

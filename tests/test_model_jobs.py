@@ -195,6 +195,7 @@ def test_training_job_saves_a_complete_run(spark, sf_small):
     assert [r["k"] for r in doc["inertia_by_k"]] == list(range(2, 9))
     assert -1 <= doc["silhouette"] <= 1
     assert doc["preprocessing_summary"]["numeric_columns"] == FEATURES
+    assert doc["preprocessing_summary"]["sources"] == ["viewing_activity", "customer_profile"]
     assert doc["comparison_models"][0]["name"] == "ward"
     summary = J.model_summary(spark, sf_small).collect()[0]
     assert summary["k"] is not None and summary["business_takeaway"]
