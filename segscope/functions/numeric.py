@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 # A number written as text: optional sign, ASCII digits with at most one '.',
-# at least one digit, optional exponent with optional sign and digits.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# at least one digit, optional exponent with optional sign and digits.  Unlike
+# '$', '\z' does not allow a line break behind the number.
+NUMBER_PATTERN = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def round_half_even(c: Column, digits: int) -> Column:

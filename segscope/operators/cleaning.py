@@ -52,6 +52,14 @@ def require_columns(df: DataFrame, columns: list[str], table: str) -> None:
         raise MissingColumnsError(f"{table} lacks required columns: {', '.join(missing)}")
 
 
+def missing_columns(behaviour: DataFrame, profile: DataFrame, features: list[str], key: str = KEY,
+                    order: str = ORDER) -> list[str]:
+    """All columns that a cleaning run needs and the two tables lack, with the table where only one can have it."""
+    missing = [f"behaviour.{c}" for c in (key, order) if c not in behaviour.columns]
+    missing += [f"profile.{key}"] if key not in profile.columns else []
+    return missing + [f for f in features if f not in behaviour.columns and f not in profile.columns]
+
+
 def integrate(behaviour: DataFrame, profile: DataFrame, key: str = KEY) -> DataFrame:
     """Inner equi-join on the key: behaviour columns, then profile columns but the key.
 
@@ -157,6 +165,8 @@ def iqr_bounds(df: DataFrame, features: list[str], whisker: float = 1.5, by: tup
 class Cleaning:
     """Everything one cleaning run produces; frames are lazy, statistics are small dicts."""
 
+    behaviour: DataFrame
+    profile: DataFrame
     joined: DataFrame
     kept: DataFrame
     imputed: DataFrame
@@ -181,11 +191,9 @@ def clean(
 ) -> Cleaning:
     """Join, keep the first line per customer, coerce, impute exact medians, clip at IQR fences."""
     features = list(features or FEATURES)
-    require_columns(behaviour, [key, order], "behaviour")
-    require_columns(profile, [key], "profile")
-    missing = [f for f in features if f not in behaviour.columns and f not in profile.columns]
+    missing = missing_columns(behaviour, profile, features, key, order)
     if missing:
-        raise MissingColumnsError(f"inputs lack feature columns: {', '.join(missing)}")
+        raise MissingColumnsError(f"inputs lack required columns: {', '.join(missing)}")
     joined = integrate(behaviour, profile, key)
     kept = persist(kept_features(behaviour, profile, features, key, order))
     med = exact_quantiles(kept, features, {"median": 0.5}, exact_limit=exact_limit)
@@ -203,7 +211,7 @@ def clean(
         sql_name(key),
         *[f"{sql_clip(sql_name(f), bounds[f]['lower'], bounds[f]['upper'])} AS {sql_name(f)}" for f in features],
     )
-    return Cleaning(joined, kept, imputed, cleaned, features, medians, bounds)
+    return Cleaning(behaviour, profile, joined, kept, imputed, cleaned, features, medians, bounds)
 
 
 def outlier_counts(imputed: DataFrame, bounds: dict[str, dict]) -> dict[str, int]:

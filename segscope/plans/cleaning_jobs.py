@@ -62,19 +62,33 @@ def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_and_integrate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The cleaning job: cleaned feature table, written with its outlier audit.
+    """The cleaning job: cleaned feature table, written with its outlier audit and its summary.
 
-    Writes ``cleaned`` and ``outlier_audit`` as Parquet under ``out_dir`` (a
-    new folder in the shared folder by default), overwriting earlier output,
-    and returns the cleaned table read back from storage.
+    Each run writes ``cleaned``, ``outlier_audit`` and ``summary`` to a new
+    folder under ``out_dir`` (by default one for these tables in the shared
+    folder) and then announces it, so that it replaces the previous run for
+    ``latest_cleaning`` without a moment in which neither can be read.
     """
     c = run_cleaning(spark, tables_dir)
-    out_dir = out_dir or new_work_dir(spark, "cleaning")
-    c.cleaned.write.mode("overwrite").parquet(f"{out_dir}/cleaned")
-    audit = _audit(c)
-    audit.write.mode("overwrite").parquet(f"{out_dir}/outlier_audit")
+    out_dir = out_dir or cleaning_dir(spark, tables_dir)
+    path = f"{out_dir}/run-{uuid.uuid4().hex[:12]}"
+    c.cleaned.write.parquet(f"{path}/cleaned")
+    _audit(c).write.parquet(f"{path}/outlier_audit")
+    spark.createDataFrame([summary_row(c, [BEHAVIOUR, PROFILE])], SUMMARY_DDL).write.parquet(f"{path}/summary")
     c.release()
-    return spark.read.parquet(f"{out_dir}/cleaned")
+    spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("at")).write.mode("append").parquet(f"{out_dir}/runs")
+    return spark.read.parquet(f"{path}/cleaned")
+
+
+def cleaning_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the cleaning runs of a table folder go by default."""
+    return f"{shared_dir(spark)}/segscope/cleaning/{hashlib.sha1(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def latest_cleaning(spark: SparkSession, out_dir: str, table: str = "cleaned") -> DataFrame:
+    """``cleaned``, ``outlier_audit`` or ``summary`` of the newest cleaning run under ``out_dir``."""
+    newest = spark.read.parquet(f"{out_dir}/runs").orderBy(F.desc("at")).first()
+    return spark.read.parquet(f"{newest['path']}/{table}")
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,14 +149,14 @@ def outlier_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_key_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All joined lines of customers with two or more joined lines."""
-    joined = C.integrate(*_inputs(spark, tables_dir))
-    return Q.duplicate_key_rows(joined).select(KEY, ORDER, "exported_at", "lines_for_key")
+    behaviour, profile = _inputs(spark, tables_dir)
+    rows = Q.duplicate_key_rows(behaviour, Q.lines_per_key(behaviour, profile))
+    return rows.select(KEY, ORDER, "exported_at", "lines_for_key")
 
 
 def duplicate_key_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First ten repeated customer keys in order of first appearance."""
-    joined = C.integrate(*_inputs(spark, tables_dir))
-    return Q.duplicate_key_preview(Q.duplicate_key_rows(joined))
+    return Q.duplicate_key_preview(Q.lines_per_key(*_inputs(spark, tables_dir)))
 
 
 SUMMARY_DDL = (
@@ -155,10 +169,13 @@ SUMMARY_DDL = (
 
 def summary_row(c: C.Cleaning, sources: list[str]) -> tuple:
     """The one-row data-quality summary of a cleaning run, as plain values."""
-    dup = Q.duplicate_key_rows(c.joined)
-    rows_before = c.joined.count()
-    dup_count = dup.count()
-    preview = [r[KEY] for r in Q.duplicate_key_preview(dup).orderBy("position").collect()]
+    per_key = persist(Q.lines_per_key(c.behaviour, c.profile))
+    lines = F.col("lines_for_key")
+    rows_before, dup_count = per_key.agg(
+        F.coalesce(F.sum(lines), F.lit(0)), F.coalesce(F.sum(F.when(lines > 1, lines)), F.lit(0))
+    ).first()
+    preview = [r[KEY] for r in Q.duplicate_key_preview(per_key).orderBy("position").collect()]
+    per_key.unpersist()
     nulls = Q.null_counts(c.kept, c.features)
     counts = c.outliers or C.outlier_counts(c.imputed, c.bounds)
     c.outliers = counts
@@ -302,7 +319,7 @@ def preflight(behaviour: DataFrame, profile: DataFrame, features: list[str] | No
         ("behaviour_key", KEY in behaviour.columns, int(KEY in behaviour.columns)),
         ("profile_key", KEY in profile.columns, int(KEY in profile.columns)),
     ]
-    if not all(c[1] for c in checks):
+    if not all(c[1] for c in checks) or ORDER not in behaviour.columns:
         return checks
     joined = C.integrate(behaviour, profile)
     joined_rows = joined.count()
@@ -323,11 +340,10 @@ def require_preflight(checks: list[tuple[str, bool, int]], behaviour: DataFrame,
                       features: list[str] | None = None) -> None:
     failed = [c[0] for c in checks if not c[1]]
     features = list(features or FEATURES)
-    missing = [f for f in [KEY, ORDER, *features] if f not in behaviour.columns and f not in profile.columns]
+    missing = C.missing_columns(behaviour, profile, features)
     if failed or missing:
         raise PreflightError(
-            "preflight failed: "
-            + ", ".join(failed)
+            f"preflight failed: {', '.join(failed) or 'columns'}"
             + (f"; missing columns: {', '.join(missing)}" if missing else "")
         )
 
@@ -344,19 +360,27 @@ def validate_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The cleaned snapshot that downstream jobs share.
 
 
+#: Raise this when cleaning gives other results for the same input, so that saved tables are not reused.
+CLEANING_VERSION = 2
+
+
 def input_fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
     """A fingerprint of the input files: path, size and modification time of every file.
 
-    Read from Spark's file metadata columns; no data column is read.
+    Read from Spark's file metadata columns; no data column is read.  A table
+    that cannot be read counts as absent.
     """
-    parts = []
+    parts = [str(CLEANING_VERSION), tables_dir.rstrip("/")]
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
     for name in names:
-        meta = read_table(spark, tables_dir, name).select(
-            F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("h")
-        )
-        row = meta.distinct().agg(F.count("*").alias("n"), F.sum("h").alias("s")).collect()[0]
-        parts.append(f"{name}:{row['n']}:{row['s']}")
-    return hashlib.sha1("|".join([tables_dir.rstrip("/"), *parts]).encode()).hexdigest()[:20]
+        try:
+            files = read_table(spark, tables_dir, name).select(file.alias("h")).distinct()
+            parts.append(f"{name}:{tuple(files.agg(F.count('*'), F.bit_xor('h')).first())}")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            parts.append(f"{name}:absent")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:20]
 
 
 def cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:

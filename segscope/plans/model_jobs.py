@@ -8,10 +8,9 @@ model parameters and per-segment summaries reach the Spark driver.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_even
@@ -20,18 +19,21 @@ from ..operators import kmeans as K
 from ..operators.elbow import choose_k
 from ..operators.scaling import Projection, Scaler, fit_pca, fit_scaler
 from ..operators.scoring import parse, recommend, score
-from ..operators.silhouette import silhouettes
+from ..operators.forest import NodeForest
+from ..operators.model import SegmentModel, usable_runs
+from ..operators.silhouette import centre_silhouettes, silhouettes
 from ..operators.ward import ward
 from ..schema import FEATURES, KEY, SPEND
 from ..session import cut_lineage, new_work_dir, persist, shared_dir
 from ..sources import model_store
 from ..sources.tables import read_table, table_path
-from .cleaning_jobs import BEHAVIOUR, PROFILE, SUMMARY_DDL, cleaned_table, run_cleaning, summary_row
+from .cleaning_jobs import (
+    BEHAVIOUR, PROFILE, SUMMARY_DDL, cleaned_table, input_fingerprint, preflight, require_preflight, run_cleaning, summary_row,
+)
 from .segment_jobs import latest_model, segmented
-from .source_jobs import profiles_with_fallback
+from .source_jobs import STAGING, profiles_with_fallback
 
-# Above this many customers, silhouettes are estimated from a hash sample of
-# anchors (each scored exactly against every customer); below, they are exact.
+# Customers that ``silhouette_estimate`` scores, each exactly against all others.
 SILHOUETTE_SAMPLE = 20_000
 
 
@@ -53,7 +55,10 @@ def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
     during the sweep costs a re-read of that table, not a replay of the join
     and deduplication.
     """
-    cleaned = cleaned_table(spark, tables_dir)
+    return prepared(cleaned_table(spark, tables_dir))
+
+
+def prepared(cleaned: DataFrame) -> Prepared:
     scaler = fit_scaler(cleaned, FEATURES)
     z = persist(cut_lineage(scaler.transform(cleaned, [KEY])))
     return Prepared(cleaned, scaler, z, z.count())
@@ -97,19 +102,17 @@ class Sweep:
     ks: list[int]
     inertia: list[float]
     silhouette: list[float | None]
-    scored_rows: list[int]
     fits: dict[int, K.Fit]
     k: int = 0
     method: str = ""
 
     def frame(self, spark: SparkSession, n: int) -> DataFrame:
-        rows = [(k, i, s, n, sc) for k, i, s, sc in zip(self.ks, self.inertia, self.silhouette, self.scored_rows)]
-        return spark.createDataFrame(rows, "k int, inertia double, silhouette double, rows bigint, scored_rows bigint")
+        rows = [(k, i, s, n) for k, i, s in zip(self.ks, self.inertia, self.silhouette)]
+        return spark.createDataFrame(rows, "k int, inertia double, centre_silhouette double, rows bigint")
 
 
-def run_sweep(p: Prepared, max_k: int = 8, n_init: int = 10, seed: int = 29,
-              sample_size: int = SILHOUETTE_SAMPLE) -> Sweep:
-    """Best-of-``n_init`` k-means for k = 2 … min(max_k, n − 1), with inertia and silhouette."""
+def run_sweep(p: Prepared, max_k: int = 8, n_init: int = 10, seed: int = 29) -> Sweep:
+    """Best-of-``n_init`` k-means for k = 2 … min(max_k, n − 1), with inertia and centre silhouette."""
     ks = list(range(2, min(max_k, p.n - 1) + 1))
     if len(ks) < 2:
         raise ValueError("fewer than two candidate k")
@@ -117,13 +120,11 @@ def run_sweep(p: Prepared, max_k: int = 8, n_init: int = 10, seed: int = 29,
     labelled = p.z.select(
         KEY, *FEATURES, *[F.expr(K.nearest_sql(fits[k].centres, FEATURES)).alias(f"k{k}") for k in ks]
     )
-    sil = silhouettes(labelled, KEY, FEATURES, [f"k{k}" for k in ks],
-                      sample_size=sample_size if p.n > sample_size else None)
+    sil = centre_silhouettes(labelled, FEATURES, {f"k{k}": fits[k].centres for k in ks})
     sweep = Sweep(
         ks,
         [fits[k].cost for k in ks],
-        [sil[f"k{k}"]["silhouette"] for k in ks],
-        [sil[f"k{k}"]["scored_rows"] for k in ks],
+        [sil[f"k{k}"] for k in ks],
         fits,
     )
     sweep.k, sweep.method = choose_k(ks, sweep.inertia, sweep.silhouette)
@@ -131,7 +132,7 @@ def run_sweep(p: Prepared, max_k: int = 8, n_init: int = 10, seed: int = 29,
 
 
 def k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inertia and silhouette of best-of-10 k-means for each candidate k."""
+    """Inertia and centre silhouette of best-of-10 k-means for each candidate k."""
     p = prepare(spark, tables_dir)
     sweep = run_sweep(p)
     p.release()
@@ -204,12 +205,11 @@ def silhouette_estimate(spark: SparkSession, tables_dir: str, sample_size: int =
     )
 
 
-def _challenger(p: Prepared, k: int, sample_size: int = SILHOUETTE_SAMPLE) -> dict:
+def _challenger(p: Prepared, k: int) -> dict:
     result = ward(p.z, KEY, FEATURES, k)
-    sil = silhouettes(result.labelled, KEY, FEATURES, ["cluster"],
-                      sample_size=sample_size if p.n > sample_size else None)["cluster"]
-    return {"name": "ward", "k": k, "silhouette": sil["silhouette"], "groups": result.groups,
-            "exact": result.exact, "scored_rows": sil["scored_rows"]}
+    means = result.labelled.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES]).orderBy("cluster").collect()
+    sil = centre_silhouettes(result.labelled, FEATURES, {"cluster": [[r[f] for f in FEATURES] for r in means]})["cluster"]
+    return {"name": "ward", "k": k, "silhouette": sil, "groups": result.groups}
 
 
 def ward_challenger(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
@@ -219,8 +219,8 @@ def ward_challenger(spark: SparkSession, tables_dir: str, k: int | None = None)
         k = run_sweep(p).k
     c = _challenger(p, k)
     return spark.createDataFrame(
-        [(c["name"], c["k"], c["silhouette"], c["groups"], c["exact"], p.n, c["scored_rows"])],
-        "model string, k int, silhouette double, summaries int, exact boolean, rows bigint, scored_rows bigint",
+        [(c["name"], c["k"], c["silhouette"], c["groups"], p.n)],
+        "model string, k int, centre_silhouette double, summaries int, rows bigint",
     )
 
 
@@ -272,8 +272,8 @@ def takeaway(k: int, silhouette: float | None) -> str:
 
 
 def runs_root(spark: SparkSession, tables_dir: str) -> str:
-    """The saved-runs folder for a table folder, inside the shared folder."""
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    """The saved-runs folder for the present state of a table folder, inside the shared folder."""
+    tag = input_fingerprint(spark, tables_dir, [BEHAVIOUR, PROFILE, STAGING])
     return f"{shared_dir(spark)}/segscope/runs/{tag}"
 
 
@@ -287,31 +287,33 @@ class TrainingRun:
 
 def train(spark: SparkSession, tables_dir: str, root: str | None = None, max_k: int = 8, n_init: int = 10,
           seed: int = 29, with_forest: bool = True, now: dt.datetime | None = None) -> TrainingRun:
-    """Clean, scale, sweep k, fit k-means, project, audit, and save the run with its metrics."""
-    trained_at = (now or dt.datetime.now(dt.timezone.utc)).replace(tzinfo=None)
+    """Clean, scale, sweep k, fit k-means, project, audit, and save the run with its metrics.
+
+    Profiles come from the database table or, when that fails or is empty, from
+    its export.  One cleaning of them feeds both the model and the summary.
+    """
+    trained_at = now or dt.datetime.now(dt.timezone.utc)
     run_id = int(trained_at.timestamp() * 1000)
-    p = prepare(spark, tables_dir)
+    profile, used = profiles_with_fallback(spark, table_path(tables_dir, PROFILE), table_path(tables_dir, STAGING))
+    behaviour = read_table(spark, tables_dir, BEHAVIOUR)
+    require_preflight(preflight(behaviour, profile, max_k=max_k), behaviour, profile)
+    cleaning = run_cleaning(spark, tables_dir, profile=profile)
+    p = prepared(cut_lineage(cleaning.cleaned))
+    summary = summary_row(cleaning, [BEHAVIOUR, PROFILE if used == "primary" else STAGING])
+    cleaning.release()
     sweep = run_sweep(p, max_k=max_k, n_init=n_init, seed=seed)
     seg = fit_segments(p, sweep.k, sweep.fits[sweep.k])
-    labelled = p.z.join(seg.labels, KEY)
     proj = _projection(p)
-    final = silhouettes(labelled, KEY, FEATURES, ["cluster"],
-                        sample_size=SILHOUETTE_SAMPLE if p.n > SILHOUETTE_SAMPLE else None)["cluster"]
+    labelled = p.z.select(*FEATURES, F.expr(K.nearest_sql(seg.centres, FEATURES)).alias("cluster"))
+    final = centre_silhouettes(labelled, FEATURES, {"cluster": seg.centres})["cluster"]
     forest = A.ForestAudit(0, 0, 0, 0.0, None)
     if with_forest:
         split = A.stratified_split(seg.labels, KEY, seed=seed)
         forest = A.forest_audit(p.z, split.drop("cluster").join(seg.labels, KEY), KEY, FEATURES, seed=seed)
     challenger = _challenger(p, sweep.k)
-    profile, used = profiles_with_fallback(
-        spark, table_path(tables_dir, PROFILE), table_path(tables_dir, "profile_staging")
-    )
-    cleaning = run_cleaning(spark, tables_dir, profile=profile)
-    summary = summary_row(cleaning, [BEHAVIOUR, PROFILE if used == "primary" else "profile_staging"])
-    cleaning.release()
     r = proj.ratios
     doc = (
-        run_id, sweep.k, sweep.k, p.n, trained_at, sweep.method, takeaway(sweep.k, final["silhouette"]),
-        final["silhouette"], final["scored_rows"], forest.accuracy, r[0] + r[1],
+        run_id, sweep.k, sweep.k, p.n, trained_at, sweep.method, takeaway(sweep.k, final), final, p.n, forest.accuracy, r[0] + r[1],
         [round(x, 4) for x in r], [round(sum(r[: j + 1]), 4) for j in range(len(r))],
         [(k, i) for k, i in zip(sweep.ks, sweep.inertia)], [(k, s) for k, s in zip(sweep.ks, sweep.silhouette)],
         list(FEATURES), [(challenger["name"], challenger["silhouette"])], summary,
@@ -362,11 +364,23 @@ def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def saved_forest(spark: SparkSession, tables_dir: str, run_id: int) -> DataFrame | None:
+    """The nodes of the forest saved with a run, or None."""
+    try:
+        nodes = read_table(spark, tables_dir, "segment_forests").where(F.col("run_id") == run_id)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return None if nodes.isEmpty() else nodes
+
+
 def score_with_forest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Score requests with a saved run and add its forest's segment when the run has a forest.
 
-    Without ``root`` the newest complete run of ``segment_models`` is used;
-    those runs carry no forest, so ``forest_cluster`` is NULL.
+    Without ``root`` the newest complete run of ``segment_models`` is used, with
+    the forest that ``segment_forests`` holds for it.  ``forest_cluster`` is
+    NULL when the run has no forest and for requests that cannot be scored.
     """
     requests = read_table(spark, tables_dir, "scoring_requests")
     forest = None
@@ -376,6 +390,13 @@ def score_with_forest(spark: SparkSession, tables_dir: str, root: str | None = N
     else:
         model = latest_model(spark, tables_dir)
     scored = recommend(score(parse(requests), model))
+    if not root:
+        nodes = saved_forest(spark, tables_dir, model.run_id)
+        if nodes is not None:
+            z = F.array(*[(F.coalesce(F.col(f), F.lit(0.0)) - model.mean[i]) / model.scale[i] for i, f in enumerate(model.features)])
+            kept = ["request_id", "customer_id", "run_id", "cluster", "strategy"]
+            voted = scored.select(*kept, "error", z.alias("z")).withColumn("vote", NodeForest(nodes).column(F.col("z")))
+            return voted.select(*kept, F.when(F.col("error").isNull(), F.col("vote")).alias("forest_cluster"), "error")
     if forest is None:
         return scored.select("request_id", "customer_id", "run_id", "cluster", "strategy",
                              F.lit(None).cast("int").alias("forest_cluster"), "error")
@@ -417,3 +438,37 @@ def segment_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     centres_biz = centres.selectExpr("'business' AS view", "'centre' AS kind", "CAST(cluster AS BIGINT) AS id",
                                      "cluster", "hours_month AS x", "spend_month AS y")
     return customers_pca.unionByName(centres_pca).unionByName(customers_biz).unionByName(centres_biz)
+
+
+COMPARISON_DDL = "run_id bigint, previous_run_id bigint, cluster int, previous_cluster int, distance double, nearest boolean"
+
+
+def run_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the centres moved and the segments' sizes changed between the two newest complete runs.
+
+    One row per current and previous cluster.  Distances are in the current
+    run's standardised units; every cleaned customer is assigned by both runs.
+    Without two complete runs there are no rows.
+    """
+    saved = read_table(spark, tables_dir, "segment_models")
+    runs = [r["run_id"] for r in usable_runs(saved).limit(2).collect()]
+    rows = []
+    if len(runs) == 2:
+        new, old = (SegmentModel.from_rows(saved.where(F.col("run_id") == r).dropDuplicates(["cluster", "position"]).collect()) for r in runs)
+        at = [old.features.index(f) for f in new.features]
+        for c, centre in enumerate(new.centres):
+            away = [sum(((x - other[j]) / s) ** 2 for x, j, s in zip(centre, at, new.scale)) ** 0.5 for other in old.centres]
+            rows += [(*runs, c, o, d, o == away.index(min(away))) for o, d in enumerate(away)]
+    pairs = spark.createDataFrame(rows, COMPARISON_DDL)
+    if not rows:
+        zero = F.lit(0).cast("bigint")
+        return pairs.select("*", *[zero.alias(c) for c in ("customers", "previous_customers", "size_change", "shared_customers")])
+    moves = cleaned_table(spark, tables_dir).groupBy(new.assign().alias("cluster"), old.assign().alias("previous_cluster")).agg(
+        F.count("*").alias("shared_customers")
+    )
+    both = pairs.join(moves, ["cluster", "previous_cluster"], "left").fillna(0, ["shared_customers"])
+    size = {c: F.sum("shared_customers").over(Window.partitionBy(c)) for c in ("cluster", "previous_cluster")}
+    both = both.select("*", size["cluster"].alias("customers"), size["previous_cluster"].alias("previous_customers"))
+    return both.withColumn("size_change", F.col("customers") - F.col("previous_customers")).select(
+        *pairs.columns, "customers", "previous_customers", "size_change", "shared_customers"
+    )

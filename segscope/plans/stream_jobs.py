@@ -11,14 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.model import load_model
 from ..session import new_work_dir
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 from ..streaming import jobs as S
 
 
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter that stream a table.
+
+    A table is a folder of files, which is streamed as it is, or one file,
+    which Spark streams only as part of the folder around it.
+    """
+    path = table_path(tables_dir, name)
+    one_file = any(f.endswith(f"/{name}.parquet") for f in read_table(spark, tables_dir, name).inputFiles())
+    return (tables_dir, f"{name}.parquet") if one_file else (path, None)
+
+
 def ingest_behaviour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's first export line, ingested as a stream into a keyed table."""
     work = new_work_dir(spark, "ingest")
-    S.ingest_first_lines(spark, tables_dir, f"{work}/table", f"{work}/checkpoint", glob="viewing_activity.parquet")
+    source, glob = stream_source(spark, tables_dir, "viewing_activity")
+    S.ingest_first_lines(spark, source, f"{work}/table", f"{work}/checkpoint", glob=glob)
     return S.read_first_lines(spark, f"{work}/table")
 
 
@@ -29,8 +41,8 @@ def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     def newest_model():
         return load_model(read_table(spark, tables_dir, "segment_models"))
 
-    S.score_requests_stream(spark, tables_dir, f"{work}/scored", f"{work}/checkpoint", newest_model,
-                            glob="scoring_requests.parquet")
+    source, glob = stream_source(spark, tables_dir, "scoring_requests")
+    S.score_requests_stream(spark, source, f"{work}/scored", f"{work}/checkpoint", newest_model, glob=glob)
     return S.read_scored(spark, f"{work}/scored")
 
 
@@ -38,5 +50,6 @@ def scored_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored requests per UTC day, channel and segment, kept up to date by a stream."""
     work = new_work_dir(spark, "segment_mix")
     model = load_model(read_table(spark, tables_dir, "segment_models"))
-    S.segment_mix_stream(spark, tables_dir, f"{work}/mix", f"{work}/checkpoint", model, glob="scoring_requests.parquet")
+    source, glob = stream_source(spark, tables_dir, "scoring_requests")
+    S.segment_mix_stream(spark, source, f"{work}/mix", f"{work}/checkpoint", model, glob=glob)
     return S.read_mix(spark, f"{work}/mix")
