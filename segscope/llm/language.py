@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segscope.llm.sampling import PARTS
+
 #: Texts of each language that the model is fitted on, and how many of them are landmarks.
 TEXTS_PER_LANGUAGE = 400
 LANDMARKS_PER_LANGUAGE = 32
@@ -65,9 +67,12 @@ class LanguageModel(NamedTuple):
 
 def fit_language_model(docs: DataFrame, seed: int = 0) -> LanguageModel | None:
     """Fit on ``TEXTS_PER_LANGUAGE`` texts of each ``lang``, chosen by a hash of ``doc_id``; None if there are none."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+    place = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(PARTS))
     labelled = docs.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select("doc_id", "lang")
-    chosen = labelled.withColumn("n", F.row_number().over(order)).where(F.col("n") <= TEXTS_PER_LANGUAGE)
+    sizes = labelled.groupBy("lang").agg((F.lit(2 * TEXTS_PER_LANGUAGE + 100) / F.count("*") * PARTS).alias("share"))
+    near = labelled.join(sizes, "lang").where(place < F.col("share"))
+    order = Window.partitionBy("lang").orderBy(place, "doc_id")
+    chosen = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= TEXTS_PER_LANGUAGE)
 
     def run(batches):
         for batch in batches:

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segscope.llm.sampling import hash_sample
+
 #: Labelled documents that the field is fitted on, and the longest chain of lines in fitting; longer texts are several chains.
 FIT_DOCUMENTS = 4000
 FIT_LINES = 64
@@ -135,7 +137,7 @@ def fit_line_field(labelled: DataFrame) -> LineField | None:
                 yield pa.RecordBatch.from_arrays([pa.array([row[0]], pa.binary()), pa.array([row[1]], pa.int32())], ["lines", "quality"])
 
     known = labelled.where("quality IS NOT NULL").select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS)
+    chosen = hash_sample(known.select("doc_id"), FIT_DOCUMENTS, "doc_id")
     rows = known.join(chosen.distinct(), "doc_id").select("text", "quality").mapInArrow(run, "lines binary, quality int").collect()
     if not rows:
         return None

@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segscope.llm.sampling import hash_sample
 from segscope.session import cut_lineage
 
 #: A candidate with up to three words, or twenty-four characters, on either side.
@@ -77,7 +78,7 @@ def fit_filter(findings: DataFrame, seed: int = 17) -> RandomForestClassificatio
     without a label are left out.
     """
     known = findings.where("candidate IS NOT NULL AND is_secret IS NOT NULL").fillna("", ["before", "behind", "path"])
-    known = known.orderBy(F.xxhash64("candidate", "before"), "candidate").limit(FIT_FINDINGS)
+    known = hash_sample(known, FIT_FINDINGS, "candidate", "before")
     rows = features(known.withColumn("label", F.col("is_secret").cast("double"))).select("features", "label")
     return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=seed).fit(cut_lineage(rows.repartition(8)))
 
