@@ -115,9 +115,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     usable = vectors.where(F.col("embedding").isNotNull() & F.coalesce(finite, F.lit(False)))
     usable = usable.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("asks"))
     main_term = F.array_position("embedding", F.array_max("embedding"))
+    n, asking = usable.agg(F.count("*"), F.count_if("asks")).first()
+    tasks, query_tasks = n // (8 * BLOCK_ROWS) + 1, asking // (8 * QUERY_ROWS) + 1
     alike = usable.repartitionByRange(main_term, F.xxhash64("vec_id")).sortWithinPartitions(main_term, F.array_max("embedding"))
-    blocks = cut_lineage(_packed(alike.select("vec_id", "embedding"), BLOCK_ROWS))
-    queries = cut_lineage(_packed(usable.where("asks").select("vec_id", "embedding").repartition(F.xxhash64("vec_id")), QUERY_ROWS))
+    blocks = cut_lineage(_packed(alike.select("vec_id", "embedding").coalesce(tasks), BLOCK_ROWS))
+    queries = cut_lineage(_packed(usable.where("asks").select("vec_id", "embedding").repartition(query_tasks), QUERY_ROWS))
     bounds = cut_lineage(_bounds(queries, blocks))
 
     best = bounds.groupBy("query_id").agg(F.max_by(F.struct("query_block", "row", "block"), "bound").alias("b")).select("query_id", "b.*")
