@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscope.llm import decontaminate, language, licences, line_dedup, packing, quality, simhash, top_k
+from segscope.llm.sampling import hash_sample
 from segscope.sources.tables import read_table
 
 
@@ -61,9 +62,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def learnt_quality(spark: SparkSession, tables_dir: str, docs: DataFrame) -> quality.LineField | None:
-    """A line field fitted on two thirds of the labelled documents."""
+    """A line field fitted on a bounded sample of two thirds of the labelled documents."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality").where(_fold(3) != 1)
-    return quality.fit_line_field(docs.select("doc_id", "text").join(labels, "doc_id"))
+    chosen = hash_sample(labels.where("quality IS NOT NULL"), quality.FIT_DOCUMENTS, "doc_id")
+    return quality.fit_line_field(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
