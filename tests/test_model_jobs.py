@@ -114,7 +114,7 @@ def test_kmeans_laws(spark, sf_small):
     assert sorted(set(lab.tolist())) == [0, 1, 2]
     centres = np.array([pts[lab == c].mean(axis=0) for c in range(3)])
     d = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-    assert (d.argmin(axis=1) == lab).mean() > 0.999
+    assert (d[np.arange(len(lab)), lab] <= d.min(axis=1) + 1e-9).all()
     spend = FEATURES.index("spend_month")
     assert list(np.argsort(centres[:, spend])) == [0, 1, 2]
     again = {r[KEY]: r["cluster"] for r in J.kmeans_segments(spark, sf_small, k=3).collect()}
