@@ -92,6 +92,18 @@ def first_per_key(df: DataFrame, key: str = KEY, order: str = ORDER) -> DataFram
     )
 
 
+def newest_per_key(df: DataFrame, key: str = KEY, order: tuple[str, ...] = ("exported_at", ORDER)) -> DataFrame:
+    """One row per non-NULL key: the row with the largest ``order``."""
+    others = [c for c in df.columns if c not in (key, *order)]
+    picked = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(*order, *others)).alias("_last"))
+    return picked.select(*[key if c == key else F.col(f"_last.{c}") for c in df.columns])
+
+
+def feature_columns(behaviour: DataFrame, profile: DataFrame, key: str = KEY, order: str = ORDER) -> list[str]:
+    """The columns of both sources that describe a customer: all but the key and the line order."""
+    return [c for df in (behaviour, profile) for c in df.columns if c not in (key, order)]
+
+
 def keep_first(behaviour: DataFrame, profile: DataFrame, key: str = KEY, order: str = ORDER) -> DataFrame:
     """First joined line per customer in export order (behaviour deduplicated before the join)."""
     return integrate(first_per_key(behaviour, key, order), profile, key)
@@ -176,6 +188,10 @@ class Cleaning:
     bounds: dict[str, dict]
     outliers: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def limits(self) -> dict[str, Limits]:
+        return {f: Limits(self.medians[f], self.bounds[f]["lower"], self.bounds[f]["upper"]) for f in self.features}
+
     def release(self) -> None:
         self.kept.unpersist()
 
@@ -214,6 +230,21 @@ def clean(
     return Cleaning(behaviour, profile, joined, kept, imputed, cleaned, features, medians, bounds)
 
 
+@dataclass(frozen=True)
+class Limits:
+    """What a cleaning run learnt about one feature: the value for gaps and the fences."""
+
+    median: float
+    lower: float
+    upper: float
+
+
+def within_limits(df: DataFrame, limits: dict[str, Limits], keep: list[str]) -> DataFrame:
+    """``keep`` as it is, and each feature with gaps filled and outliers capped as in the run that set the limits."""
+    filled = df.selectExpr(*map(sql_name, keep), *[f"coalesce({sql_name(f)}, {sql_double(x.median)}) AS {sql_name(f)}" for f, x in limits.items()])
+    return filled.selectExpr(*map(sql_name, keep), *[f"{sql_clip(sql_name(f), x.lower, x.upper)} AS {sql_name(f)}" for f, x in limits.items()])
+
+
 def outlier_counts(imputed: DataFrame, bounds: dict[str, dict]) -> dict[str, int]:
     """Values strictly outside each feature's fences, in one aggregate."""
     row = imputed.agg(

@@ -361,7 +361,7 @@ def validate_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 #: Raise this when cleaning gives other results for the same input, so that saved tables are not reused.
-CLEANING_VERSION = 2
+CLEANING_VERSION = 3
 
 
 def input_fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
@@ -384,24 +384,38 @@ def input_fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) ->
 
 
 def cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned customers, computed once per version of the inputs and shared.
+    """The cleaned customers, computed once per version of the inputs and shared."""
+    return spark.read.parquet(f"{_cleaned_snapshot(spark, tables_dir)}/customers")
 
-    The table is written to a new folder in the shared folder and then named
-    in a small pointer table, so readers never see a half-written table.  A
-    later call with unchanged input files reads it back instead of joining,
-    deduplicating and cleaning again; changed files give a new fingerprint.
+
+def cleaning_limits(spark: SparkSession, tables_dir: str) -> dict[str, C.Limits]:
+    """The medians and fences stored with ``cleaned_table``, by feature."""
+    rows = spark.read.parquet(f"{_cleaned_snapshot(spark, tables_dir)}/limits").collect()
+    stored = {r["feature"]: C.Limits(r["median"], r["lower"], r["upper"]) for r in rows}
+    return {f: stored[f] for f in FEATURES}
+
+
+def _cleaned_snapshot(spark: SparkSession, tables_dir: str) -> str:
+    """Folder with the cleaned customers and their limits.
+
+    It is new in the shared folder and then named in a small pointer table, so
+    readers never see a half-written table.  A later call with unchanged input
+    files finds it again instead of joining, deduplicating and cleaning once
+    more; changed files give a new fingerprint.
     """
     root = f"{shared_dir(spark)}/segscope/cleaned/{input_fingerprint(spark, tables_dir, [BEHAVIOUR, PROFILE])}"
     try:
         current = spark.read.parquet(f"{root}/current").collect()
         if current:
-            return spark.read.parquet(current[0]["path"])
+            return current[0]["path"]
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
     c = run_cleaning(spark, tables_dir)
     data = f"{root}/data-{uuid.uuid4().hex[:12]}"
-    c.cleaned.write.mode("overwrite").parquet(data)
+    c.cleaned.write.parquet(f"{data}/customers")
+    limits = [(f, x.median, x.lower, x.upper) for f, x in c.limits.items()]
+    spark.createDataFrame(limits, "feature string, median double, lower double, upper double").coalesce(1).write.parquet(f"{data}/limits")
     c.release()
     spark.createDataFrame([(data,)], "path string").coalesce(1).write.mode("overwrite").parquet(f"{root}/current")
-    return spark.read.parquet(data)
+    return data

@@ -43,6 +43,8 @@ class Prepared:
     scaler: Scaler
     z: DataFrame
     n: int
+    features: list[str]
+    key: str
 
     def release(self) -> None:
         self.z.unpersist()
@@ -58,10 +60,10 @@ def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
     return prepared(cleaned_table(spark, tables_dir))
 
 
-def prepared(cleaned: DataFrame) -> Prepared:
-    scaler = fit_scaler(cleaned, FEATURES)
-    z = persist(cut_lineage(scaler.transform(cleaned, [KEY])))
-    return Prepared(cleaned, scaler, z, z.count())
+def prepared(cleaned: DataFrame, features: list[str] = FEATURES, key: str = KEY) -> Prepared:
+    scaler = fit_scaler(cleaned, features)
+    z = persist(cut_lineage(scaler.transform(cleaned, [key])))
+    return Prepared(cleaned, scaler, z, z.count(), features, key)
 
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +74,7 @@ def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _projection(p: Prepared) -> Projection:
-    return fit_pca(p.z, FEATURES, 2)
+    return fit_pca(p.z, p.features, 2)
 
 
 def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,11 +118,11 @@ def run_sweep(p: Prepared, max_k: int = 8, n_init: int = 10, seed: int = 29) ->
     ks = list(range(2, min(max_k, p.n - 1) + 1))
     if len(ks) < 2:
         raise ValueError("fewer than two candidate k")
-    fits = K.fit_many(p.z, KEY, FEATURES, ks, n_init=n_init, seed=seed)
+    fits = K.fit_many(p.z, p.key, p.features, ks, n_init=n_init, seed=seed)
     labelled = p.z.select(
-        KEY, *FEATURES, *[F.expr(K.nearest_sql(fits[k].centres, FEATURES)).alias(f"k{k}") for k in ks]
+        p.key, *p.features, *[F.expr(K.nearest_sql(fits[k].centres, p.features)).alias(f"k{k}") for k in ks]
     )
-    sil = centre_silhouettes(labelled, FEATURES, {f"k{k}": fits[k].centres for k in ks})
+    sil = centre_silhouettes(labelled, p.features, {f"k{k}": fits[k].centres for k in ks})
     sweep = Sweep(
         ks,
         [fits[k].cost for k in ks],
@@ -154,14 +156,15 @@ class Segmentation:
     labels: DataFrame
 
 
-def fit_segments(p: Prepared, k: int, fit: K.Fit | None = None, n_init: int = 10, seed: int = 29) -> Segmentation:
-    """Best-of-``n_init`` k-means at k, polished to a fixed point, ids ordered by mean spend."""
+def fit_segments(p: Prepared, k: int, fit: K.Fit | None = None, n_init: int = 10, seed: int = 29,
+                 order_by: str = SPEND) -> Segmentation:
+    """Best-of-``n_init`` k-means at k, polished to a fixed point, ids ordered by the mean of ``order_by``."""
     if fit is None:
-        fit = K.fit_many(p.z, KEY, FEATURES, [k], n_init=n_init, seed=seed)[k]
-    centres = K.polish(p.z, FEATURES, fit.centres)
-    order = K.order_by_column(p.z, FEATURES, centres, SPEND)
+        fit = K.fit_many(p.z, p.key, p.features, [k], n_init=n_init, seed=seed)[k]
+    centres = K.polish(p.z, p.features, fit.centres)
+    order = K.order_by_column(p.z, p.features, centres, order_by)
     centres = [centres[old] for old in order]
-    labels = p.z.select(KEY, F.expr(K.nearest_sql(centres, FEATURES)).alias("cluster"))
+    labels = p.z.select(p.key, F.expr(K.nearest_sql(centres, p.features)).alias("cluster"))
     return Segmentation(k, centres, labels)
 
 

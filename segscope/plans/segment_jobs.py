@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from ..functions.text import cluster_label, feature_label, percent_text
 from ..operators import model as M
+from ..operators.cleaning import coerce, integrate, within_limits
+from ..operators.moves import monthly_moves, segment_steps
 from ..operators import profiles as P
-from ..schema import FEATURES, KEY, KPIS
-from ..session import new_work_dir
+from ..schema import BEHAVIOUR_FEATURES, FEATURES, KEY, KPIS, ORDER
+from ..session import cut_lineage, new_work_dir
 from ..sources.tables import read_table
-from .cleaning_jobs import cleaned_table
+from .cleaning_jobs import BEHAVIOUR, PROFILE, cleaned_table, cleaning_limits
 
 MODELS = "segment_models"
 
@@ -176,6 +178,20 @@ def segment_inertia(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def segment_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often do customers change segment, or stay, from one export line to the next?  Counts per month.
+
+    Every line is cleaned with the medians and fences of the whole tables and
+    assigned by the newest complete run.  Repeated lines count once.
+    """
+    lines = read_table(spark, tables_dir, BEHAVIOUR).select(KEY, ORDER, "exported_at", *BEHAVIOUR_FEATURES)
+    joined = integrate(lines.where(F.col(KEY).isNotNull()).dropDuplicates([ORDER]), read_table(spark, tables_dir, PROFILE))
+    keep = [KEY, ORDER, "exported_at"]
+    cleaned = within_limits(coerce(joined, FEATURES, keep), cleaning_limits(spark, tables_dir), keep)
+    assigned = M.assign_segments(cleaned, latest_model(spark, tables_dir)).select(*keep, "cluster")
+    return monthly_moves(segment_steps(cut_lineage(assigned)))
+
+
 def export_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One JSON object per segmented customer, written as JSON lines and returned."""
     seg, _ = segmented(spark, tables_dir)

@@ -13,6 +13,8 @@ from ..operators.model import load_model
 from ..session import new_work_dir
 from ..sources.tables import read_table, table_path
 from ..streaming import jobs as S
+from .cleaning_jobs import BEHAVIOUR, PROFILE, cleaning_limits
+from .segment_jobs import latest_model
 
 
 def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
@@ -34,6 +36,19 @@ def ingest_behaviour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.read_first_lines(spark, f"{work}/table")
 
 
+def live_customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's current segment, kept up to date while export lines stream in.
+
+    Lines are cleaned with the medians and fences of the last cleaning and
+    assigned by the newest complete run.
+    """
+    work = new_work_dir(spark, "live_segments")
+    source, glob = stream_source(spark, tables_dir, BEHAVIOUR)
+    S.live_segments_stream(spark, source, f"{work}/table", f"{work}/checkpoint", read_table(spark, tables_dir, PROFILE),
+                           latest_model(spark, tables_dir), cleaning_limits(spark, tables_dir), glob=glob)
+    return S.read_live_segments(spark, f"{work}/table")
+
+
 def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live scoring of the request stream: one output row per request id."""
     work = new_work_dir(spark, "score_stream")

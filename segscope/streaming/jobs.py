@@ -1,14 +1,14 @@
-"""Structured Streaming jobs: first-line ingestion, live scoring, and the scored segment mix.
+"""Structured Streaming jobs: first-line ingestion, live segments, live scoring, and the scored segment mix.
 
-All three read a folder of Parquet files as a stream and keep their progress
-in a checkpoint folder, so a stopped or crashed query resumes where it left
-off.  Output tables are written per micro-batch into ``batch=<id>`` folders:
-a batch that is replayed after a crash overwrites its own folder, so nothing
-is applied twice, and readers merge the folders.
+All read a folder of Parquet files as a stream and keep their progress in a
+checkpoint folder, so a stopped or crashed query resumes where it left off.
+A batch that is replayed after a crash overwrites what it wrote before, so
+nothing is applied twice.
 
-* Ingestion upserts each batch's first line per customer; the keyed table is
-  read as the smallest ``row_seq`` per customer over all batch folders, so a
-  later batch only ever replaces a line with an earlier one.
+* Ingestion merges each batch's first line per customer into a keyed table,
+  so a later batch only ever replaces a line with an earlier one.
+* Live segments do the same with each customer's newest line, after cleaning
+  and assigning it.
 * Live scoring drops repeated request ids with streaming state, then scores
   each batch with the newest usable run at that moment.
 * The segment mix is a streaming aggregation without a watermark: its state is
@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.cleaning import first_per_key
-from ..operators.model import SegmentModel
+from ..operators.cleaning import Limits, coerce, first_per_key, integrate, newest_per_key, within_limits
+from ..operators.model import SegmentModel, assign_segments
 from ..operators.scoring import parse, recommend, score
-from ..schema import BEHAVIOUR_COLUMNS, BEHAVIOUR_DDL, KEY, ORDER, REQUEST_DDL
+from ..schema import BEHAVIOUR_DDL, BEHAVIOUR_FEATURES, KEY, ORDER, REQUEST_DDL
+from .keyed_table import KeyedTable, read_or_empty
 
 SCORED_COLUMNS = ["request_id", "received_at", "customer_id", "run_id", "cluster", "strategy", "error"]
 
@@ -53,12 +54,7 @@ def _run(writer, checkpoint_dir: str, wait: bool) -> StreamingQuery:
 
 def read_batches(spark: SparkSession, table_dir: str, ddl: str) -> DataFrame:
     """Union of every batch folder of a per-batch output table (empty before the first batch)."""
-    try:
-        return spark.read.schema(ddl).parquet(table_dir)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], ddl)
-        raise
+    return read_or_empty(spark, table_dir, ddl)
 
 
 # ---------------------------------------------------------------------------
@@ -68,9 +64,10 @@ def read_batches(spark: SparkSession, table_dir: str, ddl: str) -> DataFrame:
 def ingest_first_lines(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                        glob: str | None = None, max_files: int | None = None, wait: bool = True) -> StreamingQuery:
     """Stream export files into a keyed table of each customer's earliest line."""
+    table = KeyedTable(table_dir, BEHAVIOUR_DDL)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        first_per_key(batch, KEY, ORDER).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        table.merge(first_per_key(batch), batch_id, first_per_key)
 
     stream = file_stream(spark, source_dir, BEHAVIOUR_DDL, glob, max_files)
     return _run(stream.writeStream.foreachBatch(upsert), checkpoint_dir, wait)
@@ -78,8 +75,32 @@ def ingest_first_lines(spark: SparkSession, source_dir: str, table_dir: str, che
 
 def read_first_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed table: per customer, the line with the smallest row_seq seen so far."""
-    lines = read_batches(spark, table_dir, BEHAVIOUR_DDL).select(*BEHAVIOUR_COLUMNS)
-    return first_per_key(lines, KEY, ORDER)
+    return KeyedTable(table_dir, BEHAVIOUR_DDL).read(spark)
+
+
+# ---------------------------------------------------------------------------
+# Every customer's current segment.
+
+LIVE_DDL = "customer_id bigint, row_seq bigint, exported_at timestamp, run_id bigint, cluster int"
+
+
+def live_segments_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, profile: DataFrame,
+                         model: SegmentModel, limits: dict[str, Limits], glob: str | None = None,
+                         max_files: int | None = None, wait: bool = True) -> StreamingQuery:
+    """Keep the segment of each customer's newest export line; a late line never replaces a newer one."""
+    table, keep = KeyedTable(table_dir, LIVE_DDL), [KEY, ORDER, "exported_at"]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        joined = integrate(newest_per_key(batch.select(*keep, *BEHAVIOUR_FEATURES)), profile)
+        cleaned = within_limits(coerce(joined, model.features, keep), limits, keep)
+        rows = assign_segments(cleaned, model).select(*keep, F.lit(model.run_id).cast("bigint").alias("run_id"), "cluster")
+        table.merge(rows, batch_id, newest_per_key)
+
+    return _run(file_stream(spark, source_dir, BEHAVIOUR_DDL, glob, max_files).writeStream.foreachBatch(update), checkpoint_dir, wait)
+
+
+def read_live_segments(spark: SparkSession, table_dir: str) -> DataFrame:
+    return KeyedTable(table_dir, LIVE_DDL).read(spark)
 
 
 # ---------------------------------------------------------------------------
