@@ -21,8 +21,8 @@ MIN_SIMILARITY = 0.8
 #: Largest distance of 64-bit fingerprints that is looked up; pairs at the similarity above lie near 10 bits apart.
 RADIUS = 20
 BLOCKS = 8
-#: Item shingles up to which every task gets them all; beyond, both sides are shuffled.
-BROADCAST_SHINGLES = 200_000
+#: Item shingles up to which every task gets them all (some 50 MB); beyond, the shingles of both sides are shuffled.
+BROADCAST_SHINGLES = 1_000_000
 
 
 def words(text: Column) -> Column:
@@ -66,36 +66,49 @@ def _counted(hashes: Column) -> Column:
     return F.transform(ordered, lambda h, i: F.xxhash64(h, i - F.array_position(ordered, h).cast("int")))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def _item_windows(texts: DataFrame, anchors: DataFrame, broadcast: bool) -> DataFrame:
+    """``(doc_id, start_word, n_words, w)``: windows of an item's length, placed where a text shares a shingle with it."""
+    start = F.greatest(F.lit(0), F.least(F.col("i") - F.col("at"), F.col("size") - F.col("n_words"))).alias("start_word")
+    positions = F.explode(F.sequence(F.lit(0), F.size("w") - SHINGLE_WORDS)).alias("i")
+    window = F.slice("w", F.col("start_word") + 1, F.col("n_words")).alias("w")
+    if broadcast:
+        places = texts.select("doc_id", "w", F.size("w").alias("size"), positions)
+        hits = places.withColumn("shingle", _shingle(F.col("w"), F.col("i"))).join(F.broadcast(anchors), "shingle")
+        return hits.select("doc_id", "w", start, "n_words").select("doc_id", "start_word", "n_words", window)
+    # Only numbers are shuffled for each word; the texts that hold a hit follow once.
+    texts = texts.withColumn("text_hash", F.xxhash64("w"))
+    places = texts.select("text_hash", F.size("w").alias("size"), positions, "w")
+    hits = places.select("text_hash", "size", "i", _shingle(F.col("w"), F.col("i")).alias("shingle")).join(anchors, "shingle")
+    starts = hits.select("text_hash", start, "n_words").distinct()
+    return texts.join(starts, "text_hash").select("doc_id", "start_word", "n_words", window)
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SIMILARITY,
+               broadcast_shingles: int = BROADCAST_SHINGLES) -> DataFrame:
     """``(doc_id, item_id, similarity, start_word, n_words)``: where documents hold benchmark items.
 
     The similarity is that of the five-word shingles of an item and of a
     window of as many words, as a Jaccard index weighted by the shingles'
     counts; the best window of each document and item is returned.  Case and
     punctuation don't matter.  Null texts and items of fewer than five words
-    match nothing; repeated rows change nothing; other columns are ignored.
+    match nothing; repeated rows change nothing, and different texts of one
+    ``doc_id`` count together; other columns are ignored.
     """
     known = items.select("item_id", words(F.col("text")).alias("w")).where(F.size("w") >= SHINGLE_WORDS).distinct()
     known = known.select("item_id", F.size("w").alias("n_words"), _shingles(F.col("w")).alias("hashes"))
     known = cut_lineage(known.select("*", _simhash(F.col("hashes")).alias("item_print")))
     anchors = known.select("n_words", F.posexplode("hashes").alias("at", "shingle")).distinct()
-    if anchors.count() <= BROADCAST_SHINGLES:
-        anchors = F.broadcast(anchors)
-
     texts = docs.select("doc_id", words(F.col("text")).alias("w")).where(F.size("w") >= SHINGLE_WORDS)
-    places = texts.select("doc_id", "w", F.explode(F.sequence(F.lit(0), F.size("w") - SHINGLE_WORDS)).alias("i"))
-    hits = places.withColumn("shingle", _shingle(F.col("w"), F.col("i"))).join(anchors, "shingle")
-    start = F.greatest(F.lit(0), F.least(F.col("i") - F.col("at"), F.size("w") - F.col("n_words")))
-    windows = hits.select("doc_id", start.alias("start_word"), "n_words", F.slice("w", start + 1, F.col("n_words")).alias("w"))
-    windows = windows.groupBy("doc_id", "start_word", "n_words").agg(F.first("w").alias("w"))
-    windows = windows.select("doc_id", "start_word", "n_words", _shingles(F.col("w")).alias("own"))
+    windows = _item_windows(texts, anchors, anchors.count() <= broadcast_shingles)
+    windows = windows.groupBy("doc_id", "start_word", "n_words", F.xxhash64("w").alias("words_hash")).agg(F.first("w").alias("w"))
+    windows = windows.select("doc_id", "start_word", "n_words", "words_hash", _shingles(F.col("w")).alias("own"))
     windows = cut_lineage(windows.select("*", _simhash(F.col("own")).alias("print")))
 
     index = known.select("item_id", "n_words", "item_print", F.inline(_block_keys(F.col("item_print"), RADIUS // BLOCKS)))
-    asked = windows.select("doc_id", "start_word", "n_words", "print", F.inline(_block_keys(F.col("print"), 0)))
+    asked = windows.select("doc_id", "start_word", "n_words", "words_hash", "print", F.inline(_block_keys(F.col("print"), 0)))
     near = asked.join(index, ["block", "bits", "n_words"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    pairs = near.select("doc_id", "start_word", "n_words", "item_id").distinct()
-    both = pairs.join(windows, ["doc_id", "start_word", "n_words"]).join(known.select("item_id", "n_words", "hashes"), ["item_id", "n_words"])
+    pairs = near.select("doc_id", "start_word", "n_words", "words_hash", "item_id").distinct()
+    both = pairs.join(windows, ["doc_id", "start_word", "n_words", "words_hash"]).join(known.select("item_id", "n_words", "hashes"), ["item_id", "n_words"])
     a, b = _counted(F.col("own")), _counted(F.col("hashes"))
     common = F.size(F.array_intersect("a", "b"))
     scored = both.select("doc_id", "item_id", "start_word", "n_words", a.alias("a"), b.alias("b")).withColumn(

@@ -21,8 +21,9 @@ from segscope.session import new_work_dir
 
 #: Shorter lines, in code points after stripping, are never removed.
 MIN_CHARS = 10
-#: Filters of an index; each should hold at most some million shared lines.
-SHARDS = 64
+#: A new index gets one filter for so many lines of its first documents, but at least ``MIN_SHARDS``.
+SHARD_LINES = 4_000_000
+MIN_SHARDS = 64
 
 
 def line_key(line: bytes) -> bytes | None:
@@ -59,13 +60,16 @@ def _numbers(keys: pa.Array) -> np.ndarray:
 class LineIndex:
     """Which lines the documents of a corpus share, kept as tables in a folder that all executors reach.
 
-    ``batch`` counts the changes made so far; pass it, with the same path and
-    shards, to go on with an index that an earlier session wrote.
+    ``batch`` counts the changes made so far; pass it, with the same path, to
+    go on with an index that an earlier session wrote.  The number of filters,
+    ``shards``, follows from the first documents unless it is given.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, shards: int = SHARDS, batch: int = 0):
+    def __init__(self, spark: SparkSession, path: str | None = None, shards: int | None = None, batch: int = 0):
         self.spark, self.shards, self.batch = spark, shards, batch
         self.path = path or new_work_dir(spark, "line-index")
+        if batch:
+            self.shards = spark.read.parquet(f"{self.path}/filters-{batch}").count()
 
     def add(self, docs: DataFrame) -> None:
         """Take documents in; adding a document again changes nothing."""
@@ -112,6 +116,7 @@ class LineIndex:
         new = f"{self.path}/lines-{self.batch}"
         lines.select("key", "doc_id", F.lit(held).alias("held"), F.lit(self.batch).alias("batch")).write.parquet(new)
         log = self._log()
+        self.shards = self.shards or max(MIN_SHARDS, log.count() // SHARD_LINES)
         if self.batch > 1:
             log = log.join(self.spark.read.parquet(new).select("key").distinct(), "key", "left_semi")
         moved = self._holders(log).where("(holders > 1) <> (were > 1)").select("key", (F.col("holders") > 1).alias("add"))

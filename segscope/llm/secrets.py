@@ -32,7 +32,7 @@ DICTIONARY = [
 def find_candidates(docs: DataFrame, path: Column | None = None) -> DataFrame:
     """``(doc_id, candidate, before, behind, path)``: long unbroken strings with the text around them."""
     path = F.lit("") if path is None else path
-    places = F.regexp_extract_all("text", F.lit(rf"(?s)(?<![A-Za-z0-9+/_\-])(?=[^\s\"']*[0-9]){CANDIDATE}"), 0)
+    places = F.regexp_extract_all("text", F.lit(rf"(?s)(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9]){CANDIDATE}"), 0)
     found = docs.select("doc_id", "text", path.alias("path"), F.array_distinct(places).alias("found")).where(F.size("found") > 0)
     one = found.select("doc_id", "text", "path", F.explode("found").alias("candidate"))
     at = F.instr("text", F.col("candidate"))
