@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscope.llm.cuckoo import CuckooFilter, found, marks
-from segscope.session import new_work_dir
+from segscope.session import cut_lineage, new_work_dir
 
 #: Shorter lines, in code points after stripping, are never removed.
 MIN_CHARS = 10
@@ -165,7 +165,8 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     rows of a document are treated alike; other columns pass through.
     """
     lines = line_keys(docs)
-    shared = index.shared_lines(lines.select("key").distinct())
+    # Written first, so that Spark can split the join where very many documents hold one line.
+    shared = cut_lineage(index.shared_lines(lines.select("key").distinct()))
     surplus = lines.join(shared, "key").where("doc_id > first_doc").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     rows = docs.select(F.struct(*docs.columns).alias("doc")).join(
         surplus.withColumnRenamed("doc_id", "id"), F.col("doc.doc_id") == F.col("id"), "left"
