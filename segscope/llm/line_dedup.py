@@ -96,11 +96,15 @@ class LineIndex:
 
         asked = self._with_filters(keys.select("key", F.lit(True).alias("add")), self.batch, self.shards)
         maybe = asked.mapInArrow(probe, "key binary")
-        return self._holders(self._log().join(maybe, "key", "left_semi")).where("holders > 1").drop("were")
+        return self._holders(self._log_of(maybe)).where("holders > 1").drop("were")
 
     def _log(self) -> DataFrame:
         return self.spark.read.parquet(*[f"{self.path}/lines-{k}" for k in range(1, self.batch + 1)])
 
+    def _log_of(self, keys: DataFrame) -> DataFrame:
+        """The log of some keys, dealt out anew so that one key's documents lie in many tasks."""
+        return self._log().join(keys, "key", "left_semi").repartition("key", "doc_id")
+
     def _holders(self, log: DataFrame) -> DataFrame:
         """Exact number of documents that hold each key, now and before the last change, and the first of them."""
         earlier = F.max_by("held", F.when(F.col("batch") < self.batch, F.col("batch")))
@@ -118,7 +122,7 @@ class LineIndex:
         log = self._log()
         self.shards = self.shards or max(MIN_SHARDS, log.count() // SHARD_LINES)
         if self.batch > 1:
-            log = log.join(self.spark.read.parquet(new).select("key").distinct(), "key", "left_semi")
+            log = self._log_of(self.spark.read.parquet(new).select("key").distinct())
         moved = self._holders(log).where("(holders > 1) <> (were > 1)").select("key", (F.col("holders") > 1).alias("add"))
 
         def update(batches):
