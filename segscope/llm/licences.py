@@ -62,11 +62,18 @@ RULES = [
     ("Unlicense", ["unlicense-grant"]),
 ]
 
-SENTENCE_END = r"(?<=[.!?:;])\s+"
+#: Behind a full stop except that of "v. 2.0", before a web address, and at a line without letters and digits.
+STOP = r"(?<=[.!?])(?<!\b[vV]\.)\s+|\s+(?=https?://)|\n[^\p{L}\p{N}\n]*+\n"
+PART_END = STOP + r"|(?<=[:;])\s+"
+#: A line such as "Copyright (c) 2020 A. Name", which has no full stop.
+COPYRIGHT_LINE = r"(?i)(?<![^\n])[^\p{L}\p{N}\n(©]*+(?:copyright|\(c\)|©) *[0-9(©\[<][^\n]*+"
+#: The GPL notices name the program or say "this program".
+PROGRAM_NAME = r"\A(?:\S+ ){1,8}?is (?=free software you can redistribute it|distributed in the hope that it will be useful)"
 
 
 def normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(plain, PROGRAM_NAME, "this program is ")
 
 
 def _rules(seen: Column) -> Column:
@@ -86,17 +93,17 @@ def _rules(seen: Column) -> Column:
 def find_licences(docs: DataFrame) -> DataFrame:
     """``(doc_id, licence, rule)``: the licences that each whole text states, and the sentences that say so.
 
-    A sentence ends at a line break or behind ``.!?:;``.  Sentences that are
-    wrapped over several lines are found too.  Case and punctuation don't
-    matter.  Texts without a known licence, null and empty ones have no row;
+    A sentence ends behind ``.!?``, before a web address, and at a blank line
+    or a copyright line; line breaks, colons and semicolons may end it or lie
+    within it.  Case and punctuation don't matter.  Texts without a known licence, null and empty ones have no row;
     repeated rows of a document and repeated statements give one row; other
     columns are ignored.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame([(text, name) for name, text in SENTENCES.items()], "sentence string, name string")
-    by_line = F.split("text", r"\n|" + SENTENCE_END)
-    wrapped = F.split(F.regexp_replace("text", r"\s*\n\s*", " "), SENTENCE_END)
-    ways = docs.where(F.lower("text").rlike("|".join(ANCHORS))).select("doc_id", F.posexplode(F.array(by_line, wrapped)).alias("way", "sentences"))
+    by_line = F.split("text", r"\n|" + PART_END)
+    wrapped = F.regexp_replace("text", COPYRIGHT_LINE, "$0\n")
+    ways = docs.where(F.lower("text").rlike("|".join(ANCHORS))).select("doc_id", F.posexplode(F.array(by_line, F.split(wrapped, PART_END), F.split(wrapped, STOP))).alias("way", "sentences"))
     cut = ways.select("doc_id", "way", F.posexplode("sentences").alias("at", "sentence"))
     named = cut.withColumn("sentence", normalised(F.col("sentence"))).join(F.broadcast(known), "sentence")
     order = F.array_sort(F.collect_set(F.struct("at", "name")))
