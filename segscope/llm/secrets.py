@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from segscope.llm.sampling import hash_sample
 from segscope.session import cut_lineage
 
-#: A candidate with up to three words, or twenty-four characters, on either side.
-CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
+#: Characters that are looked at on either side of a candidate.
 AROUND = 24
+#: Any character.  The key sign, which is beyond 16 bits, makes Java count whole characters when it looks back.
+ANY = "[\\s\\S\U0001F511]"
+#: What stands before and behind a place, as groups.
+BEFORE = rf"(?<=(\A{ANY}{{0,{AROUND - 1}}}|{ANY}{{{AROUND}}}))"
+BEHIND = rf"(?=({ANY}{{0,{AROUND}}}))"
+#: A long unbroken string with a digit.
+LONG = rf"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])(?=[A-Za-z0-9+/_\-]{{16}}){BEFORE}([A-Za-z0-9+/_\-]{{16,}}={{0,2}}){BEHIND}"
 #: Labelled findings that the forest is fitted on, by a hash of the candidate.
 FIT_FINDINGS = 10_000
 TREES = 30
@@ -29,21 +35,17 @@ DICTIONARY = [
 ]
 
 
+def _places(docs: DataFrame, pattern: str) -> DataFrame:
+    """Each match of a pattern whose groups are the text before it, the candidate and the text behind it."""
+    groups = [F.regexp_extract_all("text", F.lit(pattern), k).alias(name) for k, name in enumerate(["before", "candidate", "behind"], 1)]
+    found = docs.where(F.col("text").rlike(pattern)).select("doc_id", "path", *groups)
+    return found.select("doc_id", F.inline(F.arrays_zip("candidate", "before", "behind")), "path")
+
+
 def find_candidates(docs: DataFrame, path: Column | None = None) -> DataFrame:
-    """``(doc_id, candidate, before, behind, path)``: long unbroken strings with the text around them."""
+    """``(doc_id, candidate, before, behind, path)``: long unbroken strings, at each place with the text around it."""
     path = F.lit("") if path is None else path
-    places = F.regexp_extract_all("text", F.lit(rf"(?s)(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9]){CANDIDATE}"), 0)
-    found = docs.select("doc_id", "text", path.alias("path"), F.array_distinct(places).alias("found")).where(F.size("found") > 0)
-    one = found.select("doc_id", "text", "path", F.explode("found").alias("candidate"))
-    at = F.instr("text", F.col("candidate"))
-    begin = F.greatest(F.lit(1), at - AROUND)
-    return one.select(
-        "doc_id",
-        "candidate",
-        F.substring("text", begin, at - begin).alias("before"),
-        F.substring("text", at + F.length("candidate"), F.lit(AROUND)).alias("behind"),
-        "path",
-    )
+    return _places(docs.select("doc_id", "text", path.alias("path")), LONG)
 
 
 def _share(text: Column, pattern: str) -> Column:
@@ -86,10 +88,11 @@ def fit_filter(findings: DataFrame, seed: int = 17) -> RandomForestClassificatio
 def find_secrets(docs: DataFrame, forest: RandomForestClassificationModel, path: Column | None = None) -> DataFrame:
     """``(doc_id, secret, before, score)``: the candidates in whole texts that the forest takes for credentials.
 
-    A string that a document repeats is judged once, where it first stands.
-    Null and empty texts have no row, repeated rows of a document give
-    repeated findings, and other columns are ignored.
+    A string that a document repeats is judged at each place, and the place of
+    the highest score counts.  Null and empty texts have no row, repeated rows
+    of a document change nothing, and other columns are ignored.
     """
     found = find_candidates(docs, path).fillna("", ["path"])
     scored = forest.transform(features(found)).withColumn("score", vector_to_array("probability")[1])
-    return scored.where("score >= 0.5").select("doc_id", F.col("candidate").alias("secret"), "before", "score")
+    best = scored.where("score >= 0.5").groupBy("doc_id", "candidate").agg(F.max(F.struct("score", "before")).alias("best"))
+    return best.select("doc_id", F.col("candidate").alias("secret"), "best.before", "best.score")
