@@ -60,9 +60,11 @@ def _block_keys(print_: Column, changed_bits: int) -> Column:
     return F.flatten(F.array(*map(keys, range(BLOCKS))))
 
 
-def _counted(hashes: Column) -> Column:
-    """Shingles numbered by occurrence, so that sets of them compare as weighted by their counts."""
-    ordered = F.array_sort(hashes)
+def _counted(ordered: Column) -> Column:
+    """Sorted shingles numbered by occurrence, so that sets of them compare as weighted by their counts.
+
+    In fingerprints, too, repeated shingles then vote independently.
+    """
     return F.transform(ordered, lambda h, i: F.xxhash64(h, i - F.array_position(ordered, h).cast("int")))
 
 
@@ -95,13 +97,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SI
     ``doc_id`` count together; other columns are ignored.
     """
     known = items.select("item_id", words(F.col("text")).alias("w")).where(F.size("w") >= SHINGLE_WORDS).distinct()
-    known = known.select("item_id", F.size("w").alias("n_words"), _shingles(F.col("w")).alias("hashes"))
+    known = known.select("item_id", F.size("w").alias("n_words"), _shingles(F.col("w")).alias("shingles"))
+    known = known.select("*", F.array_sort("shingles").alias("ordered")).select("item_id", "n_words", "shingles", _counted(F.col("ordered")).alias("hashes"))
     known = cut_lineage(known.select("*", _simhash(F.col("hashes")).alias("item_print")))
-    anchors = known.select("n_words", F.posexplode("hashes").alias("at", "shingle")).distinct()
+    anchors = known.select("n_words", F.posexplode("shingles").alias("at", "shingle")).distinct()
     texts = docs.select("doc_id", words(F.col("text")).alias("w")).where(F.size("w") >= SHINGLE_WORDS)
     windows = _item_windows(texts, anchors, anchors.count() <= broadcast_shingles)
     windows = windows.groupBy("doc_id", "start_word", "n_words", F.xxhash64("w").alias("words_hash")).agg(F.first("w").alias("w"))
-    windows = windows.select("doc_id", "start_word", "n_words", "words_hash", _shingles(F.col("w")).alias("own"))
+    windows = windows.select("doc_id", "start_word", "n_words", "words_hash", F.array_sort(_shingles(F.col("w"))).alias("ordered"))
+    windows = windows.select("doc_id", "start_word", "n_words", "words_hash", _counted(F.col("ordered")).alias("own"))
     windows = cut_lineage(windows.select("*", _simhash(F.col("own")).alias("print")))
 
     index = known.select("item_id", "n_words", "item_print", F.inline(_block_keys(F.col("item_print"), RADIUS // BLOCKS)))
@@ -109,10 +113,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SI
     near = asked.join(index, ["block", "bits", "n_words"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
     pairs = near.select("doc_id", "start_word", "n_words", "words_hash", "item_id").distinct()
     both = pairs.join(windows, ["doc_id", "start_word", "n_words", "words_hash"]).join(known.select("item_id", "n_words", "hashes"), ["item_id", "n_words"])
-    a, b = _counted(F.col("own")), _counted(F.col("hashes"))
-    common = F.size(F.array_intersect("a", "b"))
-    scored = both.select("doc_id", "item_id", "start_word", "n_words", a.alias("a"), b.alias("b")).withColumn(
-        "similarity", common / (F.size("a") + F.size("b") - common)
-    )
+    common = F.size(F.array_intersect("own", "hashes"))
+    scored = both.select("doc_id", "item_id", "start_word", "n_words", (common / (F.size("own") + F.size("hashes") - common)).alias("similarity"))
     best = F.max_by(F.struct("similarity", "start_word", "n_words"), F.struct("similarity", -F.col("start_word"), "n_words"))
     return scored.where(F.col("similarity") >= min_similarity).groupBy("doc_id", "item_id").agg(best.alias("b")).select("doc_id", "item_id", "b.*")
