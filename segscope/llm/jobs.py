@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscope.llm import decontaminate, language, licences, line_dedup, packing, quality, simhash, top_k
+from segscope.llm import decontaminate, language, licences, line_dedup, packing, quality, simhash, top_k, vector_codes
 from segscope.llm.sampling import hash_sample
+from segscope.session import cut_lineage
 from segscope.sources.tables import read_table
 
 
@@ -84,3 +85,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Under which licences do documents say they stand?"""
     return licences.find_licences(read_table(spark, tables_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The short code of every vector, what it loses, and what the vectors of its label lose together."""
+    coded, books = vector_codes.compress(read_table(spark, tables_dir, "embeddings"), ["vec_id", "label"])
+    coded = cut_lineage(coded)
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error"))
+    digest = F.sha2(F.lit(books.text() if books else ""), 256)
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
