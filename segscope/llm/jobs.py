@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscope.llm import decontaminate, language, licences, line_dedup, packing, quality, simhash, top_k, vector_codes
+from segscope.llm import decontaminate, language, licences, line_dedup, packing, quality, set_join, simhash, top_k, vector_codes
 from segscope.llm.sampling import hash_sample
 from segscope.session import cut_lineage
 from segscope.sources.tables import read_table
@@ -94,3 +94,8 @@ def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error"))
     digest = F.sha2(F.lit(books.text() if books else ""), 256)
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold nearly the same five-word shingles?  One row per document with its component."""
+    return set_join.similar_sets(read_table(spark, tables_dir, "documents"))
