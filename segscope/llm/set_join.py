@@ -7,9 +7,10 @@ group more than ``SPARED`` times, so in some group at most ``SPARED`` pieces
 differ.  A set therefore gets a signature for each choice of the other pieces
 of each group: what the set holds in them.  Similar sets share a signature.
 
-Sets that share a signature are then compared exactly.  First each is compared
-with one leader of its signature, which joins most near copies; after that,
-only sets that are still apart are compared with each other.
+Sets that share a signature are then compared, first by bit sketches whose
+distance is never above the number of differing shingles, then exactly.  Each
+set starts with one partner, which joins most near copies; after that, only
+sets that are still apart are compared with all others.
 """
 
 from __future__ import annotations
@@ -27,14 +28,16 @@ from segscope.session import cut_lineage
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-PIECES = 5
-SPARED = 2
+PIECES = 4
+SPARED = 1
 KEPT_PIECES = list(combinations(range(PIECES), PIECES - SPARED))
-#: Signatures of fewer shingles than this are left out where others are sure to do.
-MIN_HELD = 2
 #: Signatures that a task compares at a time, and documents whose signatures are made at a time.
 BUCKET_SIGNATURES = 4_000_000
 BATCH_DOCS = 1024
+#: 64-bit words of a sketch, sets of one company that meet in a task, and pairs of sketches in memory at a time.
+SKETCH_WORDS = 16
+COMPANY_SETS = 8192
+SKETCH_PAIRS = 1 << 19
 #: Documents up to which every task gets the list of them (16 bytes each) instead of shuffling the texts.
 BROADCAST_DOCS = 1_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -90,7 +93,7 @@ def signatures(sets: list[np.ndarray], min_percent: int = MIN_PERCENT) -> tuple[
         largest = (edges[np.maximum(tag, 1)] - 1) * (tag > 0)
         differences = largest * (100 - min_percent) // min_percent
         hit = differences // (SPARED + 1)
-        groups = np.where((differences > 0) & (sizes > 0), hit + 1 + hit // 10, 0)
+        groups = np.where((differences > 0) & (sizes > 0), hit + 1 + hit // 6, 0)
         first = np.cumsum(groups) - groups
         used = groups[owner] > 0
         own = owner[used]
@@ -103,12 +106,12 @@ def signatures(sets: list[np.ndarray], min_percent: int = MIN_PERCENT) -> tuple[
         group_owner = np.repeat(np.arange(len(sets)), groups)
         name = (np.arange(len(held)) - first[group_owner]) * len(KEPT_PIECES) + (tag[group_owner] << 40)
         sums = np.stack([held[:, list(kept)].sum(axis=1, dtype=np.uint64) for kept in KEPT_PIECES], axis=1)
-        thin = np.stack([count[:, list(kept)].sum(axis=1) < MIN_HELD for kept in KEPT_PIECES], axis=1)
+        empty = np.stack([count[:, list(kept)].sum(axis=1) == 0 for kept in KEPT_PIECES], axis=1)
         names = name[:, None] + np.arange(len(KEPT_PIECES))
-        # So many groups are sure to agree; with fewer thin ones, some that agree are not thin.
+        # So many groups are sure to agree.  If fewer have an empty signature, empty ones are not needed.
         sure = groups - hit
-        thin_groups = np.bincount(group_owner, weights=thin.any(axis=1), minlength=len(sets))
-        wanted = ~thin | (thin_groups >= sure)[group_owner][:, None]
+        with_empty = np.bincount(group_owner, weights=empty.any(axis=1), minlength=len(sets))
+        wanted = ~empty | (with_empty >= sure)[group_owner][:, None]
         found.append((_mix(_mix(sums) + names.astype(np.uint64) * ODD)[wanted], np.broadcast_to(group_owner[:, None], wanted.shape)[wanted]))
     prints, owner = map(np.concatenate, zip(*found))
     order = np.argsort(owner.astype(np.min_scalar_type(len(sets))), kind="stable")
@@ -198,6 +201,71 @@ def companies(docs: DataFrame, buckets: int, shingle_words: int = SHINGLE_WORDS,
     return shared.distinct()
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each slice of all shingles: whether the set holds an odd number of it."""
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view("<u8")
+
+
+def _partners(keys: np.ndarray, sizes: np.ndarray, parts: np.ndarray, sketches: np.ndarray, min_percent: int, turn: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Sets of different parts that may be similar by their sketches; only one partner for each set if ``turn`` is given."""
+    first, second, step = [], [], max(1, SKETCH_PAIRS // len(sizes))
+    order = np.argsort(_mix(keys.view(np.uint64) + np.uint64(turn or 0)))
+    sizes, parts, sketches = sizes[order], parts[order], sketches[order]
+    for at in range(0, len(sizes), step):
+        own = slice(at, at + step)
+        away = np.zeros((len(sizes[own]), len(sizes)), np.int64)
+        for word in range(SKETCH_WORDS):
+            away += np.bitwise_count(sketches[own, None, word] ^ sketches[None, :, word])
+        least, most = np.minimum(sizes[own, None], sizes), np.maximum(sizes[own, None], sizes)
+        near = (parts[own, None] != parts) & (100 * least >= min_percent * most) & (away * (100 + min_percent) <= (least + most) * (100 - min_percent))
+        if turn is None:
+            a, b = np.nonzero(near)
+        else:
+            a = np.flatnonzero(near.any(axis=1))
+            b = near[a].argmax(axis=1)
+        first.append(order[a + at])
+        second.append(order[b])
+    return np.concatenate(first), np.concatenate(second)
+
+
+def _candidates(apart: DataFrame, texts: DataFrame, min_percent: int, turn: int | None) -> DataFrame:
+    """Pairs ``(a, b)`` of keys from one company but different parts that sketches do not rule out.
+
+    A company of more than ``COMPANY_SETS`` sets is dealt out, and each two of its pieces meet in a task.
+    """
+
+    def run(batches):
+        cell, held = None, []
+
+        def compared():
+            *numbers, sketches = zip(*held)
+            keys, sizes, parts = map(np.array, numbers)
+            a, b = _partners(keys, sizes, parts, np.frombuffer(b"".join(sketches), "<u8").reshape(len(keys), -1), min_percent, turn)
+            return pa.RecordBatch.from_arrays([pa.array(keys[a]), pa.array(keys[b])], ["a", "b"])
+
+        for batch in batches:
+            for own, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if own != cell and held:
+                    yield compared()
+                    held = []
+                cell = own
+                held.append(row)
+        if held:
+            yield compared()
+
+    pieces = apart.groupBy("company").agg(F.ceil(2 * F.count("*") / COMPANY_SETS).cast("int").alias("pieces"))
+    piece = F.pmod(F.xxhash64("key", F.lit(1)), F.col("pieces")).cast("int")
+    dealt = apart.join(pieces, "company").withColumn("piece", piece).withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.col("pieces") - 1))))
+    # With two pieces or more each set meets its own piece in any of its cells.
+    dealt = dealt.where("pieces = 1 OR piece <> other").select(F.xxhash64("company", F.least("piece", "other"), F.greatest("piece", "other")).alias("cell"), "key", "size", "part")
+    rows = dealt.join(texts.select("key", "sketch"), "key").select("cell", "key", "size", "part", "sketch")
+    pairs = rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
+    if turn is not None:
+        pairs = pairs.groupBy("a").agg(F.min("b").alias("b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of keys whose sets are similar enough, compared exactly."""
 
@@ -221,17 +289,18 @@ def _similar(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_percent
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """``(key, text)`` of each wanted ``(first_doc, wanted)``: its first document's text."""
+    """``(key, text, sketch)`` of each wanted ``(first_doc, wanted)``: its first document's text."""
 
     def run(batches):
         for batch in batches:
-            keys = pa.array([set_key(shingle_set(t, shingle_words)) for t in batch.column(1).to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays([keys, *batch.columns], ["key", "wanted", "text"])
+            sets = [shingle_set(t, shingle_words) for t in batch.column(1).to_pylist()]
+            sketches = pa.array([sketch(s).tobytes() for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(map(set_key, sets), pa.int64()), *batch.columns, sketches], ["key", "wanted", "text", "sketch"])
 
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_DOCS else wanted
     rows = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_doc"))).select("wanted", "text")
     # Another text may have the same id.
-    return rows.mapInArrow(run, "key long, wanted long, text string").where("key = wanted").select("key", "text").dropDuplicates(["key"])
+    return rows.mapInArrow(run, "key long, wanted long, text string, sketch binary").where("key = wanted").select("key", "text", "sketch").dropDuplicates(["key"])
 
 
 def _with_parts(shared: DataFrame, joined: DataFrame | None) -> DataFrame:
@@ -247,22 +316,19 @@ def _links(docs: DataFrame, sets: DataFrame, shared: DataFrame, shingle_words: i
     """``(key, component)`` of all sets that are linked with another one; None if there are none."""
     wanted = sets.join(shared.select(F.col("key").alias("wanted")).distinct(), F.col("key") == F.col("wanted")).select("first_doc", "wanted")
     texts = cut_lineage(_texts_of(docs, wanted, shingle_words))
-    links, joined, turn, leaders = None, None, 0, True
+    links, joined, turn = None, None, 0
     while True:
         apart = _with_parts(shared, joined)
-        other = apart.select("company", F.struct("key", "size", "part").alias("o"))
-        if leaders:
-            other = other.groupBy("company").agg(F.min_by("o", F.xxhash64("o.key", F.lit(turn))).alias("o"))
-        near = apart.join(other, "company").where("part <> o.part").where(100 * F.least("size", "o.size") >= min_percent * F.greatest("size", "o.size"))
-        pairs = cut_lineage(near.select(F.least("key", "o.key").alias("a"), F.greatest("key", "o.key").alias("b")).distinct())
+        pairs = cut_lineage(_candidates(apart, texts, min_percent, turn))
         found = cut_lineage(_similar(pairs, texts, shingle_words, min_percent))
-        new = not found.isEmpty()
+        tried, new = pairs.count(), found.count()
         if new:
             links = found if links is None else links.unionByName(found)
             joined = cut_lineage(connected_components(links).withColumnRenamed("node", "key"))
-        if not leaders:
+        if turn is None:
             return joined
-        leaders, turn = new, turn + 1
+        # Once few partners turn out similar, compare all sets that are still apart.
+        turn = turn + 1 if 2 * new > tried else None
 
 
 def similar_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
