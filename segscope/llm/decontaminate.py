@@ -94,14 +94,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SI
     counts; the best window of each document and item is returned.  Case and
     punctuation don't matter.  Null texts and items of fewer than five words
     match nothing; repeated rows change nothing, and different texts of one
-    ``doc_id`` count together; other columns are ignored.
+    ``doc_id``, or without one, count together; other columns are ignored.
     """
     known = items.select("item_id", words(F.col("text")).alias("w")).where(F.size("w") >= SHINGLE_WORDS).distinct()
     known = known.select("item_id", F.size("w").alias("n_words"), _shingles(F.col("w")).alias("shingles"))
     known = known.select("*", F.array_sort("shingles").alias("ordered")).select("item_id", "n_words", "shingles", _counted(F.col("ordered")).alias("hashes"))
     known = cut_lineage(known.select("*", _simhash(F.col("hashes")).alias("item_print")))
     anchors = known.select("n_words", F.posexplode("shingles").alias("at", "shingle")).distinct()
-    texts = docs.select("doc_id", words(F.col("text")).alias("w")).where(F.size("w") >= SHINGLE_WORDS)
+    # A struct, unlike a null id, equals itself in joins.
+    texts = docs.select(F.struct("doc_id").alias("doc_id"), words(F.col("text")).alias("w")).where(F.size("w") >= SHINGLE_WORDS)
     windows = _item_windows(texts, anchors, anchors.count() <= broadcast_shingles)
     windows = windows.groupBy("doc_id", "start_word", "n_words", F.xxhash64("w").alias("words_hash")).agg(F.first("w").alias("w"))
     windows = windows.select("doc_id", "start_word", "n_words", "words_hash", F.array_sort(_shingles(F.col("w"))).alias("ordered"))
@@ -116,4 +117,4 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SI
     common = F.size(F.array_intersect("own", "hashes"))
     scored = both.select("doc_id", "item_id", "start_word", "n_words", (common / (F.size("own") + F.size("hashes") - common)).alias("similarity"))
     best = F.max_by(F.struct("similarity", "start_word", "n_words"), F.struct("similarity", -F.col("start_word"), "n_words"))
-    return scored.where(F.col("similarity") >= min_similarity).groupBy("doc_id", "item_id").agg(best.alias("b")).select("doc_id", "item_id", "b.*")
+    return scored.where(F.col("similarity") >= min_similarity).groupBy("doc_id", "item_id").agg(best.alias("b")).select("doc_id.doc_id", "item_id", "b.*")

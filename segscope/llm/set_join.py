@@ -207,10 +207,10 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view("<u8")
 
 
-def _partners(keys: np.ndarray, sizes: np.ndarray, parts: np.ndarray, sketches: np.ndarray, min_percent: int, turn: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Sets of different parts that may be similar by their sketches; only one partner for each set if ``turn`` is given."""
+def _partners(keys: np.ndarray, sizes: np.ndarray, parts: np.ndarray, sketches: np.ndarray, min_percent: int, one_each: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Sets of different parts that may be similar by their sketches; with ``one_each`` only one partner for each set."""
     first, second, step = [], [], max(1, SKETCH_PAIRS // len(sizes))
-    order = np.argsort(_mix(keys.view(np.uint64) + np.uint64(turn or 0)))
+    order = np.argsort(_mix(keys.view(np.uint64)))
     sizes, parts, sketches = sizes[order], parts[order], sketches[order]
     for at in range(0, len(sizes), step):
         own = slice(at, at + step)
@@ -219,17 +219,17 @@ def _partners(keys: np.ndarray, sizes: np.ndarray, parts: np.ndarray, sketches:
             away += np.bitwise_count(sketches[own, None, word] ^ sketches[None, :, word])
         least, most = np.minimum(sizes[own, None], sizes), np.maximum(sizes[own, None], sizes)
         near = (parts[own, None] != parts) & (100 * least >= min_percent * most) & (away * (100 + min_percent) <= (least + most) * (100 - min_percent))
-        if turn is None:
-            a, b = np.nonzero(near)
-        else:
+        if one_each:
             a = np.flatnonzero(near.any(axis=1))
             b = near[a].argmax(axis=1)
+        else:
+            a, b = np.nonzero(near)
         first.append(order[a + at])
         second.append(order[b])
     return np.concatenate(first), np.concatenate(second)
 
 
-def _candidates(apart: DataFrame, texts: DataFrame, min_percent: int, turn: int | None) -> DataFrame:
+def _candidates(apart: DataFrame, texts: DataFrame, min_percent: int, one_each: bool) -> DataFrame:
     """Pairs ``(a, b)`` of keys from one company but different parts that sketches do not rule out.
 
     A company of more than ``COMPANY_SETS`` sets is dealt out, and each two of its pieces meet in a task.
@@ -241,7 +241,7 @@ def _candidates(apart: DataFrame, texts: DataFrame, min_percent: int, turn: int
         def compared():
             *numbers, sketches = zip(*held)
             keys, sizes, parts = map(np.array, numbers)
-            a, b = _partners(keys, sizes, parts, np.frombuffer(b"".join(sketches), "<u8").reshape(len(keys), -1), min_percent, turn)
+            a, b = _partners(keys, sizes, parts, np.frombuffer(b"".join(sketches), "<u8").reshape(len(keys), -1), min_percent, one_each)
             return pa.RecordBatch.from_arrays([pa.array(keys[a]), pa.array(keys[b])], ["a", "b"])
 
         for batch in batches:
@@ -261,8 +261,6 @@ def _candidates(apart: DataFrame, texts: DataFrame, min_percent: int, turn: int
     dealt = dealt.where("pieces = 1 OR piece <> other").select(F.xxhash64("company", F.least("piece", "other"), F.greatest("piece", "other")).alias("cell"), "key", "size", "part")
     rows = dealt.join(texts.select("key", "sketch"), "key").select("cell", "key", "size", "part", "sketch")
     pairs = rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
-    if turn is not None:
-        pairs = pairs.groupBy("a").agg(F.min("b").alias("b"))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -316,19 +314,14 @@ def _links(docs: DataFrame, sets: DataFrame, shared: DataFrame, shingle_words: i
     """``(key, component)`` of all sets that are linked with another one; None if there are none."""
     wanted = sets.join(shared.select(F.col("key").alias("wanted")).distinct(), F.col("key") == F.col("wanted")).select("first_doc", "wanted")
     texts = cut_lineage(_texts_of(docs, wanted, shingle_words))
-    links, joined, turn = None, None, 0
-    while True:
-        apart = _with_parts(shared, joined)
-        pairs = cut_lineage(_candidates(apart, texts, min_percent, turn))
+    joined, links = None, None
+    for one_each in (True, False):
+        pairs = cut_lineage(_candidates(_with_parts(shared, joined), texts, min_percent, one_each))
         found = cut_lineage(_similar(pairs, texts, shingle_words, min_percent))
-        tried, new = pairs.count(), found.count()
-        if new:
+        if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             joined = cut_lineage(connected_components(links).withColumnRenamed("node", "key"))
-        if turn is None:
-            return joined
-        # Once few partners turn out similar, compare all sets that are still apart.
-        turn = turn + 1 if 2 * new > tried else None
+    return joined
 
 
 def similar_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
