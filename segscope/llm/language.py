@@ -66,15 +66,16 @@ class LanguageModel(NamedTuple):
 
 
 def fit_language_model(docs: DataFrame, seed: int = 0) -> LanguageModel | None:
-    """Fit on ``TEXTS_PER_LANGUAGE`` texts of each ``lang``, chosen by a hash of ``doc_id``; None if there are none.
+    """Fit on ``TEXTS_PER_LANGUAGE`` texts of each ``lang``, chosen by a hash; None if there are none.
 
-    What every task gets, the languages' sizes and the chosen ids, is bounded by the number of languages.
+    Repeated rows count once.  What every task gets, the languages' sizes and the chosen ids, is bounded by the number of languages.
     """
-    place = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(PARTS))
-    labelled = docs.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select("doc_id", "lang")
+    place = F.pmod(F.xxhash64(F.lit(seed), "row_key"), F.lit(PARTS))
+    docs = docs.select("lang", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    labelled = docs.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select("row_key", "lang").distinct()
     sizes = labelled.groupBy("lang").agg((F.lit(2 * TEXTS_PER_LANGUAGE + 100) / F.count("*") * PARTS).alias("share"))
     near = labelled.join(F.broadcast(sizes), "lang").where(place < F.col("share"))
-    order = Window.partitionBy("lang").orderBy(place, "doc_id")
+    order = Window.partitionBy("lang").orderBy(place, "row_key")
     chosen = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= TEXTS_PER_LANGUAGE)
 
     def run(batches):
@@ -82,7 +83,7 @@ def fit_language_model(docs: DataFrame, seed: int = 0) -> LanguageModel | None:
             seen = [np.packbits(presence(t)).tobytes() for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(seen, pa.binary())], ["lang", "seen"])
 
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")
+    texts = docs.select("row_key", "text").join(F.broadcast(chosen), "row_key").dropDuplicates(["row_key", "lang"]).select("lang", "text")
     rows = texts.mapInArrow(run, "lang string, seen binary").collect()
     if not rows:
         return None

@@ -20,6 +20,8 @@ from segscope.llm.sampling import hash_sample
 #: Labelled documents that the field is fitted on, and the longest chain of lines in fitting; longer texts are several chains.
 FIT_DOCUMENTS = 4000
 FIT_LINES = 64
+#: Chains of a text that are used in fitting; of a longer text they are spread evenly over its lines.
+FIT_CHAINS = 16
 STEPS = 250
 RIDGE = 1e-3
 FEATURES = 13
@@ -123,6 +125,14 @@ def _cut(lines: np.ndarray) -> np.ndarray:
     return np.array([min(FIT_LINES, n - at) for n in lines for at in range(0, n, FIT_LINES)])
 
 
+def _spread(lines: np.ndarray) -> np.ndarray:
+    """The lines of ``FIT_CHAINS`` chains from all over a text, or all lines of a shorter one."""
+    if len(lines) <= FIT_LINES * FIT_CHAINS:
+        return lines
+    starts = np.linspace(0, len(lines) - FIT_LINES, FIT_CHAINS).astype(int)
+    return np.concatenate([lines[at : at + FIT_LINES] for at in starts])
+
+
 def fit_line_field(labelled: DataFrame) -> LineField | None:
     """Fit on ``FIT_DOCUMENTS`` rows of ``(doc_id, text, quality)``, chosen by a hash of ``doc_id``.
 
@@ -133,7 +143,7 @@ def fit_line_field(labelled: DataFrame) -> LineField | None:
         for batch in batches:
             for text, label in zip(*(c.to_pylist() for c in batch.columns)):
                 features, _, lines = line_features([text or ""])
-                row = [with_neighbours(features, lines).astype("<f4").tobytes(), label]
+                row = [_spread(with_neighbours(features, lines)).astype("<f4").tobytes(), label]
                 yield pa.RecordBatch.from_arrays([pa.array([row[0]], pa.binary()), pa.array([row[1]], pa.int32())], ["lines", "quality"])
 
     known = labelled.where("quality IS NOT NULL").select("doc_id", "text", F.col("quality").cast("int").alias("quality"))

@@ -7,12 +7,15 @@ import re
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers, and the length up to which it does.
 KNOWN_WORDS = 1_000_000
 KNOWN_CHARS = 48
 #: A space next to white space or an end of the text.
 UNEVEN = re.compile(r"(?:\A|\s) | (?:\s|\Z)")
+#: White space too long for the faster encoder, which recurses over it.
+LONG_SPACE = re.compile(r"\s{1000}")
 EVEN_SPACE = re.compile(r"(?<=\S)(?= \S)")
 #: How byte-level BPE cuts a text before merging.
 CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,10 +45,13 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        self.encoder = _encoder(path)
+        self.path, self.encoder, self.patient = path, _encoder(path), None
         self.known: dict[str, bytes] = {}
 
     def _learn(self, part: str) -> bytes:
+        if LONG_SPACE.search(part):
+            self.patient = self.patient or Tokenizer.from_file(self.path)
+            return np.array(self.patient.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
         ids = np.array(self.encoder.encode(part, allowed_special="all"), "<u4").tobytes()
         if len(part) <= KNOWN_CHARS and len(self.known) < KNOWN_WORDS:
             self.known[part] = ids

@@ -88,9 +88,12 @@ def _scored(wanted: DataFrame, queries: DataFrame, blocks: DataFrame, k: int) ->
                 own = np.frombuffer(p["own"]).reshape(-1, p["own_width"])[rows]
                 own_ids, ids = np.frombuffer(p["own_ids"], np.int64)[rows], np.frombuffer(p["ids"], np.int64)
                 scores = _product(own, np.frombuffer(p["weights"]).reshape(-1, p["width"]))
-                found = []
+                found, repeated = [], len(np.unique(ids)) < len(ids)
                 for query, line in zip(own_ids, scores):
                     at = np.flatnonzero(ids != query)
+                    if repeated:
+                        at = at[np.lexsort((-line[at].astype(float), ids[at]))]
+                        at = at[np.r_[True, ids[at][1:] != ids[at][:-1]][: len(at)]]
                     if len(at) > k:
                         at = at[line[at] >= np.partition(line[at], len(at) - k)[len(at) - k]]
                     at = at[np.lexsort((ids[at], -line[at].astype(object) if (line[at] == -(2**63)).any() else -line[at]))][:k]
@@ -106,20 +109,22 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` highest inner products of each query with all other rows.
 
     ``vectors`` holds ``vec_id`` and ``embedding``; components become
-    ``floor(256 * x)``.  Ties go to the smaller ``vec_id``.  A vector that is
+    ``floor(256 * x)``.  Rows without an id take no part.  Of several vectors
+    with one id, the smallest asks, and the best match counts.  Ties go to the smaller ``vec_id``.  A vector that is
     null, or holds a null, NaN or infinite component, takes no part; one that
     is shorter than another has zeros in the missing places.  Components
     beyond 2**62 and scores beyond a long are cut to those limits.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    usable = vectors.where(F.col("embedding").isNotNull() & F.coalesce(finite, F.lit(False)))
+    usable = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.coalesce(finite, F.lit(False)))
     usable = usable.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("asks"))
     main_term = F.array_position("embedding", F.array_max("embedding"))
     n, asking = usable.agg(F.count("*"), F.count_if("asks")).first()
     tasks, query_tasks = n // (8 * BLOCK_ROWS) + 1, asking // (8 * QUERY_ROWS) + 1
     alike = usable.repartitionByRange(main_term, F.xxhash64("vec_id")).sortWithinPartitions(main_term, F.array_max("embedding"))
     blocks = cut_lineage(_packed(alike.select("vec_id", "embedding").coalesce(tasks), BLOCK_ROWS))
-    queries = cut_lineage(_packed(usable.where("asks").select("vec_id", "embedding").repartition(query_tasks), QUERY_ROWS))
+    asked = usable.where("asks").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    queries = cut_lineage(_packed(asked.repartition(query_tasks), QUERY_ROWS))
     bounds = cut_lineage(_bounds(queries, blocks))
 
     best = bounds.groupBy("query_id").agg(F.max_by(F.struct("query_block", "row", "block"), "bound").alias("b")).select("query_id", "b.*")
@@ -127,6 +132,6 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     kth = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("kth"))
     tried = best.select("query_id", F.col("block").alias("tried")).join(kth, "query_id", "left")
     rest = bounds.join(tried, "query_id").where("block <> tried AND (kth IS NULL OR bound >= kth)")
-    scored = first.unionByName(_scored(rest, queries, blocks, k))
+    scored = first.unionByName(_scored(rest, queries, blocks, k)).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -6,8 +6,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from segscope.llm.language import has_letter, identify_languages, presence
-from segscope.llm.quality import fit_line_field, line_features, marginals, score_quality
+from segscope.llm.language import fit_language_model, has_letter, identify_languages, presence
+from segscope.llm.quality import FIT_CHAINS, FIT_LINES, _spread, fit_line_field, line_features, marginals, score_quality
 
 SYLLABLES = {"xa": ["the", "ing", "wh", "th", "and"], "xb": ["sch", "ung", "ei", "ch", "ü"], "xc": ["eau", "ou", "é", "tion", "que"]}
 
@@ -29,6 +29,14 @@ def test_languages_of_held_out_texts(spark):
     assert identify_languages(docs.limit(0), F.lit(True)).collect() == []
 
 
+def test_repeated_rows_count_once_in_fitting(spark):
+    rng = random.Random(6)
+    rows = [(i, prose(rng, lang, 20), lang) for i, lang in enumerate(["xa", "xb"] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    once, often = (fit_language_model(d) for d in (docs, docs.union(docs.where("doc_id = 3")).union(docs)))
+    assert np.allclose(once.coefficients, often.coefficients)
+
+
 def test_presence_covers_whole_texts_in_slices(monkeypatch):
     text = prose(random.Random(2), "xc", 500)
     whole = presence(text)
@@ -69,6 +77,11 @@ def test_quality_of_held_out_texts(spark):
     assert {r.quality_score for r in score_quality(docs, None).collect()} == {0.5}
 
 
+def test_fitting_takes_lines_from_all_over_a_long_text():
+    lines = _spread(np.arange(100_000)[:, None])
+    assert len(lines) == FIT_LINES * FIT_CHAINS and lines[0] == 0 and lines[-1] == 99_999 and len(_spread(lines)) == len(lines)
+
+
 def test_features_belong_to_their_lines():
     features, lengths, lines = line_features(["ab\n\nC", "", "x"])
     assert lengths.tolist() == [2, 0, 1, 0, 1] and lines.tolist() == [3, 1, 1]

@@ -28,6 +28,13 @@ def test_ids_equal_those_of_the_whole_text():
         assert load(PATH).encode(text) == ids, text
 
 
+@pytest.mark.skipif(not os.path.exists(PATH), reason="TOKENIZER_DIR is not set")
+def test_long_white_space():
+    whole = Tokenizer.from_file(PATH)
+    for text in ("\n" * 1_000_000, "a" + " " * 1_000_000 + "b c", "x " + "\t\n" * 5000 + " y"):
+        assert load(PATH).encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def fill(plan, counts):
     bins = defaultdict(list)
     for k, (length, first, sequence, offset) in enumerate(plan.tolist()):

@@ -30,3 +30,9 @@ def test_same_as_all_pairs(spark, monkeypatch):
     few = frame.where("vec_id < 3")
     assert {tuple(r) for r in top_k.top_k(few, F.col("vec_id") % 5 == 0).collect()} == plain(rows[:3], 5)
     assert top_k.top_k(frame.limit(0), F.lit(True)).collect() == []
+
+
+def test_null_and_repeated_ids(spark):
+    rows = [(0, [1.0]), (0, [1.0]), (0, [2.0]), (None, [9.0]), (1, [5.0]), (1, [5.0]), (1, [4.0]), (2, [3.0]), (3, [2.0]), (4, [1.0])]
+    got = top_k.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0, 3)
+    assert [tuple(r) for r in got.orderBy("rank").collect()] == [(0, 1, 1, 5 * 2**16), (0, 2, 2, 3 * 2**16), (0, 3, 3, 2 * 2**16)]
