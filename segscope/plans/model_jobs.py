@@ -19,7 +19,7 @@ from ..operators import kmeans as K
 from ..operators.elbow import choose_k
 from ..operators.scaling import Projection, Scaler, fit_pca, fit_scaler
 from ..operators.scoring import parse, recommend, score
-from ..operators.forest import NodeForest
+from ..operators.forest import NODES_DDL, NodeForest, forest_nodes
 from ..operators.model import SegmentModel, usable_runs
 from ..operators.silhouette import centre_silhouettes, silhouettes
 from ..operators.ward import ward
@@ -27,6 +27,7 @@ from ..schema import FEATURES, KEY, SPEND
 from ..session import cut_lineage, new_work_dir, persist, shared_dir
 from ..sources import model_store
 from ..sources.tables import read_table, table_path
+from ..streaming.keyed_table import read_or_empty
 from .cleaning_jobs import (
     BEHAVIOUR, PROFILE, SUMMARY_DDL, cleaned_table, input_fingerprint, preflight, require_preflight, run_cleaning, summary_row,
 )
@@ -233,17 +234,26 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.stratified_split(persist(seg), KEY)
 
 
+def forests_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the audit forests for the present state of a table folder are saved."""
+    return f"{shared_dir(spark)}/segscope/forests/{input_fingerprint(spark, tables_dir, [BEHAVIOUR, PROFILE, 'segment_models'])}"
+
+
 def forest_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Held-out accuracy of a 200-tree forest predicting the saved segment from z-values.
 
-    The trained forest is saved under ``out_dir`` (a new shared folder by default).
+    The trained forest is saved with the run, as a table of nodes in
+    ``out_dir`` (by default where ``score_with_forest`` looks for it).
     """
     p = prepare(spark, tables_dir)
     labelled = _saved_segments(spark, tables_dir, p)
     split = A.stratified_split(labelled, KEY)
     res = A.forest_audit(labelled.drop("cluster"), split, KEY, FEATURES)
     if res.model is not None:
-        res.model.write().overwrite().save(out_dir or new_work_dir(spark, "forest"))
+        fitted, run_id = new_work_dir(spark, "forest"), latest_model(spark, tables_dir).run_id
+        res.model.save(fitted)
+        nodes = forest_nodes(spark.read.parquet(f"{fitted}/data"))
+        nodes.write.mode("overwrite").parquet(f"{out_dir or forests_dir(spark, tables_dir)}/run_id={run_id}")
     return spark.createDataFrame(
         [(res.n_trees, res.train_rows, res.test_rows, res.accuracy)],
         "n_trees int, train_rows bigint, test_rows bigint, accuracy double",
@@ -378,11 +388,61 @@ def saved_forest(spark: SparkSession, tables_dir: str, run_id: int) -> DataFrame
     return None if nodes.isEmpty() else nodes
 
 
-def score_with_forest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def _standardised(model: SegmentModel) -> F.Column:
+    """A customer's features as an array in the run's standardised units; missing ones count as 0."""
+    return F.array(*[(F.coalesce(F.col(f), F.lit(0.0)) - model.mean[i]) / model.scale[i] for i, f in enumerate(model.features)])
+
+
+def segment_second_opinion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which customers does the run's own forest place in another segment, and how sure is it?
+
+    ``vote_share`` is the share of trees for ``forest_cluster``.  Both, and
+    ``agrees``, are NULL if the run was saved without a forest.
+    """
+    seg, model = segmented(spark, tables_dir)
+    nodes = saved_forest(spark, tables_dir, model.run_id)
+    if nodes is None:
+        judged = seg.withColumn("o", F.lit(None).cast("struct<cluster:int,share:double>"))
+    else:
+        judged = seg.select(KEY, "cluster", _standardised(model).alias("z")).withColumn("o", NodeForest(nodes).opinion(F.col("z")))
+    return judged.select(KEY, "cluster", F.col("o.cluster").alias("forest_cluster"), F.col("o.share").alias("vote_share"), (F.col("o.cluster") == F.col("cluster")).alias("agrees"))
+
+
+def export_dashboard_data(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Everything that a dashboard loads, as JSON records of the newest complete run.
+
+    The sections ``customers``, ``centroids`` and ``metrics`` are written as
+    JSON lines to a folder each and read back.  Without a usable run there are
+    no rows.
+    """
+    saved = read_table(spark, tables_dir, "segment_models")
+    if usable_runs(saved).limit(1).count() == 0:
+        return spark.createDataFrame([], "section string, id bigint, cluster int, record string")
+    model, p = latest_model(spark, tables_dir), prepare(spark, tables_dir)
+    proj = _projection(p)
+    customers = segmented(spark, tables_dir)[0].join(proj.transform(p.z, [KEY]), KEY).select(KEY, *FEATURES, "cluster", "pc1", "pc2")
+    centroids = spark.createDataFrame([(c, *map(float, centre)) for c, centre in enumerate(model.centres)], "cluster int, " + ", ".join(f"`{f}` double" for f in model.features))
+    score_ = silhouettes(_saved_segments(spark, tables_dir, p), KEY, FEATURES, ["cluster"], sample_size=SILHOUETTE_SAMPLE)["cluster"]["silhouette"]
+    at = F.date_format(F.to_utc_timestamp(F.max("trained_at"), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    metrics = saved.where(F.col("run_id") == model.run_id).groupBy("run_id").agg(
+        at.alias("trained_at"), F.lit(len(model.centres)).alias("k"), F.lit(p.n).alias("customers"), F.array(*map(F.lit, model.features)).alias("feature_columns"),
+        F.array(*[F.lit(round(r, 4)) for r in proj.ratios[:2]]).alias("explained_variance_ratio"), F.lit(score_).cast("double").alias("silhouette"),
+    )
+    out, sections = out_dir or new_work_dir(spark, "dashboard"), []
+    for name, rows, key in (("customers", customers, KEY), ("centroids", centroids, "cluster"), ("metrics", metrics, "run_id")):
+        rows.select(F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})).write.mode("overwrite").text(f"{out}/{name}")
+        field = lambda f, kind: F.get_json_object("record", f"$.{f}").cast(kind)
+        read = spark.read.text(f"{out}/{name}").withColumnRenamed("value", "record")
+        sections.append(read.select(F.lit(name).alias("section"), field(key, "bigint").alias("id"), field("cluster", "int").alias("cluster"), "record"))
+    return sections[0].unionByName(sections[1]).unionByName(sections[2])
+
+
+def score_with_forest(spark: SparkSession, tables_dir: str, root: str | None = None, forests: str | None = None) -> DataFrame:
     """Score requests with a saved run and add its forest's segment when the run has a forest.
 
     Without ``root`` the newest complete run of ``segment_models`` is used, with
-    the forest that ``segment_forests`` holds for it.  ``forest_cluster`` is
+    the forest that ``segment_forests`` holds for it, or else the one that
+    ``forest_audit`` saved (in the folder ``forests``).  ``forest_cluster`` is
     NULL when the run has no forest and for requests that cannot be scored.
     """
     requests = read_table(spark, tables_dir, "scoring_requests")
@@ -395,8 +455,11 @@ def score_with_forest(spark: SparkSession, tables_dir: str, root: str | None = N
     scored = recommend(score(parse(requests), model))
     if not root:
         nodes = saved_forest(spark, tables_dir, model.run_id)
+        if nodes is None:
+            audited = read_or_empty(spark, f"{forests or forests_dir(spark, tables_dir)}/run_id={model.run_id}", NODES_DDL)
+            nodes = None if audited.isEmpty() else audited
         if nodes is not None:
-            z = F.array(*[(F.coalesce(F.col(f), F.lit(0.0)) - model.mean[i]) / model.scale[i] for i, f in enumerate(model.features)])
+            z = _standardised(model)
             kept = ["request_id", "customer_id", "run_id", "cluster", "strategy"]
             voted = scored.select(*kept, "error", z.alias("z")).withColumn("vote", NodeForest(nodes).column(F.col("z")))
             return voted.select(*kept, F.when(F.col("error").isNull(), F.col("vote")).alias("forest_cluster"), "error")

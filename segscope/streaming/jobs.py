@@ -9,11 +9,12 @@ nothing is applied twice.
   so a later batch only ever replaces a line with an earlier one.
 * Live segments do the same with each customer's newest line, after cleaning
   and assigning it.
-* Live scoring drops repeated request ids with streaming state, then scores
-  each batch with the newest usable run at that moment.
-* The segment mix is a streaming aggregation without a watermark: its state is
-  one count per (day, channel, segment), so late requests still land in their
-  own day.  Each batch writes the complete, small result.
+* Live scoring scores each batch with the newest usable run at that moment.
+  A retry repeats the request's time of receipt, so a batch looks for its ids
+  only in what was written for the same days, however late a retry comes.
+  Nothing is kept in memory between batches.
+* The segment mix drops retries in the same way and writes one count per day,
+  channel and segment for each batch; readers add them up.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ def read_batches(spark: SparkSession, table_dir: str, ddl: str) -> DataFrame:
 def ingest_first_lines(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                        glob: str | None = None, max_files: int | None = None, wait: bool = True) -> StreamingQuery:
     """Stream export files into a keyed table of each customer's earliest line."""
-    table = KeyedTable(table_dir, BEHAVIOUR_DDL)
+    table = KeyedTable(table_dir, BEHAVIOUR_DDL, KEY)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.merge(first_per_key(batch), batch_id, first_per_key)
@@ -75,7 +76,7 @@ def ingest_first_lines(spark: SparkSession, source_dir: str, table_dir: str, che
 
 def read_first_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed table: per customer, the line with the smallest row_seq seen so far."""
-    return KeyedTable(table_dir, BEHAVIOUR_DDL).read(spark)
+    return KeyedTable(table_dir, BEHAVIOUR_DDL, KEY).read(spark)
 
 
 # ---------------------------------------------------------------------------
@@ -88,7 +89,7 @@ def live_segments_stream(spark: SparkSession, source_dir: str, table_dir: str, c
                          model: SegmentModel, limits: dict[str, Limits], glob: str | None = None,
                          max_files: int | None = None, wait: bool = True) -> StreamingQuery:
     """Keep the segment of each customer's newest export line; a late line never replaces a newer one."""
-    table, keep = KeyedTable(table_dir, LIVE_DDL), [KEY, ORDER, "exported_at"]
+    table, keep = KeyedTable(table_dir, LIVE_DDL, KEY), [KEY, ORDER, "exported_at"]
 
     def update(batch: DataFrame, batch_id: int) -> None:
         joined = integrate(newest_per_key(batch.select(*keep, *BEHAVIOUR_FEATURES)), profile)
@@ -100,7 +101,32 @@ def live_segments_stream(spark: SparkSession, source_dir: str, table_dir: str, c
 
 
 def read_live_segments(spark: SparkSession, table_dir: str) -> DataFrame:
-    return KeyedTable(table_dir, LIVE_DDL).read(spark)
+    return KeyedTable(table_dir, LIVE_DDL, KEY).read(spark)
+
+
+# ---------------------------------------------------------------------------
+# Requests that come once, whatever clients send again.
+
+
+def utc_day(ts: str) -> F.Column:
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    return F.expr(f"date_from_unix_date(CAST(floor(unix_micros({ts}) / 86400000000) AS INT))")
+
+
+def _new_requests(batch: DataFrame, batch_id: int, done_dir: str) -> DataFrame:
+    """The requests of a batch, with their ``day``, that no earlier batch has written to ``done_dir``."""
+    requests = batch.dropDuplicates(["request_id"]).withColumn("day", utc_day("received_at"))
+    days = [str(r.day or "__HIVE_DEFAULT_PARTITION__") for r in requests.select("day").distinct().collect()]
+    if not days:
+        return requests
+    done = read_or_empty(batch.sparkSession, f"{done_dir}/day={{{','.join(days)}}}", "request_id bigint, day date, batch bigint", done_dir)
+    return requests.join(done.where(F.col("batch") < batch_id).select("request_id"), "request_id", "left_anti")
+
+
+def _write_by_day(rows: DataFrame, batch_id: int, done_dir: str) -> None:
+    """Write a batch's requests below their days, in place of what the same batch wrote before a crash."""
+    rows = rows.withColumn("batch", F.lit(batch_id)).hint("rebalance", "day")
+    rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("day", "batch").parquet(done_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -113,12 +139,13 @@ def score_requests_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
     """Score each request once, with the newest usable run at the time of its batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        model = model_loader()
-        scored = recommend(score(parse(batch, dedupe=False), model)).select(*SCORED_COLUMNS)
-        scored.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        batch = batch.persist()
+        new = _new_requests(batch, batch_id, out_dir)
+        scored = recommend(score(parse(new, dedupe=False), model_loader())).select(*SCORED_COLUMNS)
+        _write_by_day(scored.withColumn("day", utc_day("received_at")), batch_id, out_dir)
+        batch.unpersist()
 
-    stream = file_stream(spark, source_dir, REQUEST_DDL, glob, max_files).dropDuplicates(["request_id"])
-    return _run(stream.writeStream.foreachBatch(write), checkpoint_dir, wait)
+    return _run(file_stream(spark, source_dir, REQUEST_DDL, glob, max_files).writeStream.foreachBatch(write), checkpoint_dir, wait)
 
 
 SCORED_DDL = (
@@ -135,11 +162,6 @@ def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
 # Scored segment mix per day and channel.
 
 
-def utc_day(ts: str) -> F.Column:
-    """Calendar day of an instant in UTC, whatever the session time zone."""
-    return F.expr(f"date_from_unix_date(CAST(floor(unix_micros({ts}) / 86400000000) AS INT))")
-
-
 def clean_channel(col: str) -> F.Column:
     return F.coalesce(F.lower(F.trim(F.col(col))), F.lit("unknown"))
 
@@ -147,24 +169,23 @@ def clean_channel(col: str) -> F.Column:
 def segment_mix_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                        model: SegmentModel, glob: str | None = None, max_files: int | None = None,
                        wait: bool = True) -> StreamingQuery:
-    """Running count of scored requests per (UTC day, channel, segment); late rows count in their day."""
-    stream = file_stream(spark, source_dir, REQUEST_DDL, glob, max_files).dropDuplicates(["request_id"])
-    scored = score(parse(stream, dedupe=False), model).where(F.col("error").isNull())
-    mix = scored.groupBy(
-        utc_day("received_at").alias("day"), clean_channel("channel").alias("channel"), F.col("cluster")
-    ).agg(F.count("*").alias("requests"))
+    """Count scored requests per (UTC day, channel, segment); late requests count in their day."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        batch = batch.persist()
+        new = _new_requests(batch, batch_id, f"{out_dir}/requests")
+        scored = score(parse(new, dedupe=False), model).where(F.col("error").isNull())
+        mix = scored.groupBy(utc_day("received_at").alias("day"), clean_channel("channel").alias("channel"), "cluster").agg(F.count("*").alias("requests"))
+        mix.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}")
+        _write_by_day(new.select("request_id", "day"), batch_id, f"{out_dir}/requests")
+        batch.unpersist()
 
-    return _run(mix.writeStream.outputMode("complete").foreachBatch(write), checkpoint_dir, wait)
+    return _run(file_stream(spark, source_dir, REQUEST_DDL, glob, max_files).writeStream.foreachBatch(write), checkpoint_dir, wait)
 
 
-MIX_DDL = "day date, channel string, cluster int, requests bigint, batch int"
+MIX_DDL = "day date, channel string, cluster int, requests bigint"
 
 
 def read_mix(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest complete snapshot of the mix."""
-    snapshots = read_batches(spark, out_dir, MIX_DDL)
-    latest = snapshots.agg(F.max("batch").alias("b")).collect()[0]["b"]
-    return snapshots.where(F.col("batch") == F.lit(latest)).select("day", "channel", "cluster", "requests")
+    """The counts of all batches so far, added up."""
+    return read_batches(spark, f"{out_dir}/counts", MIX_DDL).groupBy("day", "channel", "cluster").agg(F.sum("requests").alias("requests"))

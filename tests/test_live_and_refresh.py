@@ -69,7 +69,7 @@ def test_second_refresh_changes_nothing(spark, sf_small):
 
 
 def test_keyed_table_takes_replayed_and_late_batches(spark):
-    table = KeyedTable(new_work_dir(spark, "keyed-test"), LIVE_DDL)
+    table = KeyedTable(new_work_dir(spark, "keyed-test"), LIVE_DDL, "customer_id", buckets=4)
     day = lambda n: dt.datetime(2026, 1, n)
     rows = lambda *r: spark.createDataFrame(r, LIVE_DDL)
     assert table.read(spark).count() == 0
@@ -79,6 +79,25 @@ def test_keyed_table_takes_replayed_and_late_batches(spark):
     assert sorted((r["customer_id"], r["row_seq"], r["cluster"]) for r in table.read(spark).collect()) == [(1, 1, 0), (2, 4, 2), (3, 5, 0)]
 
 
+def test_keyed_table_rewrites_only_touched_buckets(spark):
+    table = KeyedTable(new_work_dir(spark, "keyed-test"), LIVE_DDL, "customer_id", buckets=16)
+    rows = lambda ids, seq: spark.createDataFrame([(i, seq, dt.datetime(2026, 1, 1), 7, seq) for i in ids], LIVE_DDL)
+    table.merge(rows(range(200), 1), 0, newest_per_key)
+    first, reader = table.folders(spark), table.read(spark)
+    for batch in range(1, 5):
+        table.merge(rows([5, 1000 + batch], 1 + batch), batch, newest_per_key)
+    last = table.folders(spark)
+    changed = [bucket for bucket in first if first[bucket] != last[bucket]]
+    assert len(first) == 16 and 1 <= len(changed) <= 5
+    # Whoever began to read before the changes sees none of them.
+    assert {(r["customer_id"], r["row_seq"]) for r in reader.collect()} == {(i, 1) for i in range(200)}
+    now = {r["customer_id"]: r["row_seq"] for r in table.read(spark).collect()}
+    assert now == {i: 1 for i in range(200)} | {5: 5} | {1000 + b: 1 + b for b in range(1, 5)}
+    unused = table.unused(spark, keep=1)
+    assert unused and not {f"{table.path}/data/{folder}/bucket={bucket}" for bucket, folder in last.items()} & set(unused)
+    assert table.unused(spark, keep=5) == []
+
+
 def test_live_segments_follow_the_newest_line(spark, sf_small):
     got = {r["customer_id"]: r["row_seq"] for r in stream_jobs.live_customer_segments(spark, sf_small).collect()}
     newest = {}

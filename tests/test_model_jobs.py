@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import random
 import tempfile
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from segscope.operators import audit as A
 from segscope.operators.elbow import choose_k, elbow
+from segscope.operators.forest import NodeForest, forest_nodes
 from segscope.operators.model import NotTrainedError
 from segscope.operators.silhouette import silhouettes
 from segscope.operators.ward import merge
@@ -219,3 +224,72 @@ def test_segment_map_places_every_customer_and_centre(spark, sf_small):
     pcs = {r[KEY]: (r["pc1"], r["pc2"]) for r in J.pca_projection(spark, sf_small).collect()}
     for r in got.where("view = 'pca' AND kind = 'customer'").limit(50).collect():
         assert (r["x"], r["y"]) == pytest.approx(pcs[r["id"]])
+
+
+@pytest.fixture(scope="module")
+def without_forests(sf_small, tmp_path_factory):
+    """The table folder without saved forests."""
+    folder = tmp_path_factory.mktemp("tables")
+    for name in ("viewing_activity", "customer_profile", "segment_models", "scoring_requests"):
+        os.symlink(os.path.join(sf_small, f"{name}.parquet"), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_scoring_uses_the_audited_forest_and_predicts_as_mllib(spark, without_forests):
+    assert J.score_with_forest(spark, without_forests).where("forest_cluster IS NOT NULL").count() == 0
+    J.forest_audit(spark, without_forests)
+    scored = J.score_with_forest(spark, without_forests)
+    assert scored.where("(error IS NULL) <> (forest_cluster IS NOT NULL)").count() == 0 and scored.where("forest_cluster = cluster").count() > 0
+
+
+def test_saved_nodes_predict_as_the_forest(spark, tmp_path):
+    draw = random.Random(2)
+    rows = [(i, draw.random(), draw.random()) for i in range(600)]
+    z = spark.createDataFrame(rows, "id long, a double, b double")
+    split = spark.createDataFrame([(i, int(3 * a * b + draw.random()), "test" if i % 4 == 0 else "train") for i, a, b in rows], "id long, cluster int, split string")
+    model = A.forest_audit(z, split, "id", ["a", "b"], n_trees=15, max_depth=4).model
+    model.save(str(tmp_path / "forest"))
+    forest = NodeForest(forest_nodes(spark.read.parquet(str(tmp_path / "forest" / "data"))))
+    vector = VectorAssembler(inputCols=["a", "b"], outputCol="_x").transform(z)
+    both = model.transform(vector).select("_pred", forest.column(F.array("a", "b")).alias("own")).collect()
+    assert [int(r["_pred"]) for r in both] == [r["own"] for r in both] and len({r["own"] for r in both}) > 1
+
+
+def test_second_opinion_counts_the_votes_of_the_runs_trees(spark, sf_small, without_forests):
+    got = {r[KEY]: r for r in J.segment_second_opinion(spark, sf_small).collect()}
+    model = SJ.latest_model(spark, sf_small)
+    nodes = {(r["tree"], r["node"]): r for r in spark.read.parquet(os.path.join(sf_small, "segment_forests.parquet")).where(F.col("run_id") == model.run_id).collect()}
+    trees = {tree for tree, _ in nodes}
+    for row in SJ.segment_customers(spark, sf_small).limit(25).collect():
+        votes = Counter()
+        for tree in trees:
+            at = 1
+            while (node := nodes[tree, at])["position"] >= 0:
+                i = node["position"]
+                at = 2 * at + ((row[model.features[i]] - model.mean[i]) / model.scale[i] > node["threshold"])
+            votes[node["cluster"]] += 1
+        best = min(votes, key=lambda c: (-votes[c], c))
+        mine = got[row[KEY]]
+        assert (mine["forest_cluster"], mine["agrees"]) == (best, best == row["cluster"]) and mine["vote_share"] == pytest.approx(votes[best] / len(trees))
+    none = J.segment_second_opinion(spark, without_forests)
+    assert none.where("forest_cluster IS NULL AND vote_share IS NULL AND agrees IS NULL").count() == none.count() == len(got)
+
+
+def test_dashboard_records(spark, sf_small):
+    rows = J.export_dashboard_data(spark, sf_small).collect()
+    records = {(r["section"], r["id"]): json.loads(r["record"]) for r in rows}
+    model = SJ.latest_model(spark, sf_small)
+    assert Counter(s for s, _ in records) == {"customers": J.prepare(spark, sf_small).n, "centroids": len(model.centres), "metrics": 1}
+    metrics = records["metrics", model.run_id]
+    assert metrics["feature_columns"] == model.features and metrics["trained_at"].endswith("Z") and -1 <= metrics["silhouette"] <= 1
+    assert records["centroids", 0] == {"cluster": 0} | dict(zip(model.features, model.centres[0]))
+    assert all(set(r) == {KEY, "cluster", "pc1", "pc2", *model.features} for (s, _), r in records.items() if s == "customers")
+
+
+def test_sampled_silhouette_is_near_the_exact_one(spark, sf_small):
+    p = J.prepare(spark, sf_small)
+    points = J._saved_segments(spark, sf_small, p)
+    exact = silhouettes(points, KEY, J.FEATURES, ["cluster"])["cluster"]
+    sampled = silhouettes(points, KEY, J.FEATURES, ["cluster"], sample_size=p.n // 2)["cluster"]
+    assert sampled["rows"] == exact["rows"] > sampled["scored_rows"] > 0
+    assert abs(exact["silhouette"] - sampled["silhouette"]) < 0.02

@@ -108,6 +108,15 @@ def test_scoring_stream_restart_outputs_each_request_once(spark, sf_small):
     assert_same(got, sf_small, reference_sql("score_request_stream"))
 
 
+def test_streams_keep_no_state(spark, sf_small):
+    work = tempfile.mkdtemp(prefix="state-")
+    model = load_model(spark.read.parquet(os.path.join(sf_small, "segment_models.parquet")))
+    glob = "scoring_requests.parquet"
+    S.score_requests_stream(spark, sf_small, f"{work}/out", f"{work}/a", lambda: model, glob=glob)
+    S.segment_mix_stream(spark, sf_small, f"{work}/mix", f"{work}/b", model, glob=glob)
+    assert not any(os.path.exists(f"{work}/{c}/state") for c in "ab")
+
+
 def test_segment_mix_resumes_without_double_counting(spark, sf_small):
     work = tempfile.mkdtemp(prefix="mix-")
     pieces = _split_into_files(spark, os.path.join(sf_small, "scoring_requests.parquet"),
