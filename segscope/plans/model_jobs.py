@@ -23,7 +23,7 @@ from ..operators.forest import NODES_DDL, NodeForest, forest_nodes
 from ..operators.model import SegmentModel, usable_runs
 from ..operators.silhouette import centre_silhouettes, silhouettes
 from ..operators.ward import ward
-from ..schema import FEATURES, KEY, SPEND
+from ..schema import BEHAVIOUR_FEATURES, FEATURES, KEY, PROFILE_FEATURES, SPEND
 from ..session import cut_lineage, new_work_dir, persist, shared_dir
 from ..sources import model_store
 from ..sources.tables import read_table, table_path
@@ -150,6 +150,33 @@ def select_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(sweep.k, sweep.method)], "k int, method string")
 
 
+RETRAINED_DDL = (
+    "previous_run_id bigint, cluster int, position int, feature string, mean double, scale double, centre double, "
+    "previous_centre double, customers bigint"
+)
+
+
+def retrain_from_last_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit today's customers from the last run's centres, so that segments keep their ids, and save the new run.
+
+    A segment that nobody belongs to any more keeps its centre.  The run is
+    saved under ``out_dir`` (a new shared folder by default).
+    """
+    last, p = latest_model(spark, tables_dir), prepare(spark, tables_dir)
+    scaler = fit_scaler(p.cleaned, last.features)
+    start = [[(x - m) / s for x, m, s in zip(centre, scaler.mean, scaler.scale)] for centre in last.centres]
+    centres = K.polish(p.z, last.features, start, keep_empty=True)
+    sizes = {r["c"]: r["count"] for r in p.z.groupBy(F.expr(K.nearest_sql(centres, last.features)).alias("c")).count().collect()}
+    p.release()
+    now = dt.datetime.now(dt.timezone.utc)
+    model_store.save_run(spark, out_dir or new_work_dir(spark, "retrained"), int(now.timestamp() * 1000), now, scaler, centres)
+    rows = [
+        (last.run_id, c, i, f, scaler.mean[i], scaler.scale[i], scaler.mean[i] + centre[i] * scaler.scale[i], float(last.centres[c][i]), sizes.get(c, 0))
+        for c, centre in enumerate(centres) for i, f in enumerate(last.features)
+    ]
+    return spark.createDataFrame(rows, RETRAINED_DDL)
+
+
 @dataclass
 class Segmentation:
     k: int
@@ -180,6 +207,31 @@ def kmeans_segments(spark: SparkSession, tables_dir: str, k: int | None = None)
     return seg.labels
 
 
+def segments_on(cleaned: DataFrame, features: list[str], out_dir: str, max_k: int = 8, n_init: int = 10) -> DataFrame:
+    """``(customer_id, cluster)`` from k-means on some of the features, numbered by rising mean spend; saves the run.
+
+    The run lists its features in order.  k is chosen as for all features.
+    """
+    spark, p = cleaned.sparkSession, prepared(cleaned, features)
+    sweep = run_sweep(p, max_k=max_k, n_init=n_init)
+    found = fit_segments(p, sweep.k, sweep.fits[sweep.k], order_by=features[0])
+    spend = found.labels.join(cleaned.select(KEY, F.col(SPEND).alias("spend")), KEY).groupBy("cluster").agg(F.avg("spend").alias("spend"))
+    centres = [found.centres[r["cluster"]] for r in spend.orderBy("spend", "cluster").collect()]
+    labels = cut_lineage(p.z.select(KEY, F.expr(K.nearest_sql(centres, features)).alias("cluster")))
+    now = dt.datetime.now(dt.timezone.utc)
+    model_store.save_run(spark, out_dir, int(now.timestamp() * 1000), now, p.scaler, centres)
+    p.release()
+    return labels
+
+
+def segment_by_source(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every customer's segment by viewing behaviour alone, and by profile alone."""
+    cleaned, out = cleaned_table(spark, tables_dir), out_dir or new_work_dir(spark, "runs_by_source")
+    behaviour = segments_on(cleaned, BEHAVIOUR_FEATURES, f"{out}/behaviour").withColumnRenamed("cluster", "behaviour_cluster")
+    profile = segments_on(cleaned, PROFILE_FEATURES, f"{out}/profile").withColumnRenamed("cluster", "profile_cluster")
+    return behaviour.join(profile, KEY)
+
+
 def _saved_segments(spark: SparkSession, tables_dir: str, p: Prepared) -> DataFrame:
     """z-values of the cleaned customers with the segment of the newest saved run."""
     model = latest_model(spark, tables_dir)

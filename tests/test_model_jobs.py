@@ -293,3 +293,32 @@ def test_sampled_silhouette_is_near_the_exact_one(spark, sf_small):
     sampled = silhouettes(points, KEY, J.FEATURES, ["cluster"], sample_size=p.n // 2)["cluster"]
     assert sampled["rows"] == exact["rows"] > sampled["scored_rows"] > 0
     assert abs(exact["silhouette"] - sampled["silhouette"]) < 0.02
+
+
+def test_retraining_keeps_ids_and_ends_at_a_fixed_point(spark, sf_small, tmp_path):
+    rows = J.retrain_from_last_run(spark, sf_small, str(tmp_path / "runs")).collect()
+    last, p = SJ.latest_model(spark, sf_small), J.prepare(spark, sf_small)
+    assert {(r["previous_run_id"], r["cluster"], r["feature"]) for r in rows} == {(last.run_id, c, f) for c in range(len(last.centres)) for f in last.features}
+    assert all(r["previous_centre"] == last.centres[r["cluster"]][r["position"]] for r in rows)
+    new = model_store.load_model(spark, str(tmp_path / "runs"))
+    assigned = p.cleaned.select(*FEATURES, new.assign().alias("c")).groupBy("c").agg(F.count("*").alias("n"), *[F.avg(f).alias(f) for f in FEATURES])
+    means = {r["c"]: r for r in assigned.collect()}
+    for r in rows:
+        assert r["customers"] == (means[r["cluster"]]["n"] if r["cluster"] in means else 0)
+        want = means[r["cluster"]][r["feature"]] if r["cluster"] in means else r["previous_centre"]
+        assert r["centre"] == pytest.approx(want)
+
+
+def test_an_empty_cluster_keeps_its_centre(spark):
+    z = spark.createDataFrame([(0.0,), (1.0,), (10.0,)], "a double")
+    assert J.K.polish(z, ["a"], [[0.0], [9.0], [99.0]], keep_empty=True) == [[0.5], [10.0], [99.0]]
+
+
+def test_segments_on_some_columns_are_numbered_by_spend(spark, sf_small, tmp_path):
+    cleaned = J.cleaned_table(spark, sf_small)
+    got = J.segments_on(cleaned, ["age", "devices"], str(tmp_path), max_k=4, n_init=2)
+    spend = [r["s"] for r in got.join(cleaned, KEY).groupBy("cluster").agg(F.avg("spend_month").alias("s")).orderBy("cluster").collect()]
+    model = model_store.load_model(spark, str(tmp_path))
+    assert spend == sorted(spend) and len(spend) == len(model.centres) and model.features == ["age", "devices"]
+    assert got.join(cleaned.select(KEY, model.assign().alias("again")), KEY).where("cluster <> again").count() == 0
+    assert got.count() == cleaned.count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ import pytest
 from segscope.operators.cleaning import MissingColumnsError
 from segscope.plans import source_jobs as J
 from segscope.plans.reference_sql import reference_sql
+from segscope.schema import BEHAVIOUR_DDL, PROFILE_DDL
 from segscope.sources.fallback import first_available
 from segscope.sources.files import read_csv_by_header, write_csv
 from segscope.sources.profile_load import split_load
@@ -85,3 +87,22 @@ def test_csv_binds_by_header_name_and_names_missing_columns(spark):
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == [(1, " 4 5 ", ""), (2, None, "x")]
     with pytest.raises(MissingColumnsError, match="u"):
         read_csv_by_header(spark, os.path.join(folder, "a"), "id bigint, u string")
+
+
+def test_newest_known_values_of_all_sources(spark):
+    # Made-up lines: the newest lacks a value that an older one holds, and one customer is only in the second profile source.
+    day = lambda n: dt.datetime(2026, 1, n)
+    line = lambda key, seq, at, hours, spend: (key, seq, day(at), "f", hours, spend, None, None, None, None, None, None, None)
+    lines = [line(1, 1, 1, 5.0, "7"), line(1, 2, 3, None, "n/a"), line(1, 3, 2, 6.0, None), line(None, 4, 9, 1.0, "1"), line(2, 5, 4, float("nan"), " 8.5 "), line(2, 6, 4, 3.0, None)]
+    profile = lambda *rows: spark.createDataFrame([(k, age, devices, None, None, None, None) for k, age, devices in rows], PROFILE_DDL)
+    for order in (lines, lines[::-1] + lines):
+        table = J.newest_known(spark.createDataFrame(order, BEHAVIOUR_DDL), profile((1, None, 2), (3, 40, None)), profile((1, 30, 9), (4, 20, 1)))
+        got = {r["customer_id"]: (r["hours_month"], r["spend_month"], r["age"], r["devices"], r["last_exported_at"], r["known"]) for r in table.collect()}
+        assert got == {1: (6.0, 7.0, 30, 2, day(3), 4), 2: (3.0, 8.5, None, None, day(4), 2), 3: (None, None, 40, None, None, 1), 4: (None, None, 20, 1, None, 2)}
+
+
+def test_golden_table_has_every_customer_once(spark, odd_dir):
+    table = J.golden_customers(spark, odd_dir)
+    keys = [spark.read.parquet(f"{odd_dir}/{name}.parquet").select("customer_id") for name in ("viewing_activity", "customer_profile")]
+    every = keys[0].union(keys[1]).union(J.load_profile_table(spark, odd_dir).select("customer_id")).where("customer_id IS NOT NULL").distinct()
+    assert table.count() == every.count() == table.select("customer_id").distinct().count()
