@@ -90,8 +90,10 @@ def order_statistics(
         rounds = 0
         while True:
             big = [s for s in slices if s.size > exact_limit]
-            if not big or rounds >= max_rounds:
+            if not big:
                 break
+            if rounds >= max_rounds:
+                raise RuntimeError(f"quantile search did not narrow down in {max_rounds} rounds")
             rounds += 1
             slices = [s for s in slices if s.size <= exact_limit] + _narrow(
                 spark, long, key_cols, key_types, big, grid, accuracy, result
