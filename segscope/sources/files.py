@@ -32,16 +32,19 @@ def csv_options(null_token: str = NULL_TOKEN, timestamp_format: str = TIMESTAMP_
         "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": timestamp_format,
         "encoding": "UTF-8",
-        "multiLine": "true",
     }
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: StructType | str, null_token: str = NULL_TOKEN,
-                       timestamp_format: str = TIMESTAMP_FORMAT) -> DataFrame:
-    """Read headed CSV under ``schema``, binding columns by header name; never infers types."""
+                       timestamp_format: str = TIMESTAMP_FORMAT, line_breaks: bool = False) -> DataFrame:
+    """Read headed CSV under ``schema``, binding columns by header name; never infers types.
+
+    Large files are read in parallel pieces.  Files with line breaks inside
+    quoted fields need ``line_breaks``, which makes each file one task.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    options = csv_options(null_token, timestamp_format)
+    options = csv_options(null_token, timestamp_format) | {"multiLine": str(line_breaks).lower()}
     header = spark.read.options(**options).csv(path).columns
     missing = [f.name for f in schema.fields if f.name not in header]
     if missing:

@@ -106,3 +106,16 @@ def test_golden_table_has_every_customer_once(spark, odd_dir):
     keys = [spark.read.parquet(f"{odd_dir}/{name}.parquet").select("customer_id") for name in ("viewing_activity", "customer_profile")]
     every = keys[0].union(keys[1]).union(J.load_profile_table(spark, odd_dir).select("customer_id")).where("customer_id IS NOT NULL").distinct()
     assert table.count() == every.count() == table.select("customer_id").distinct().count()
+
+
+def test_csv_files_are_split_unless_fields_hold_line_breaks(spark, tmp_path):
+    path = str(tmp_path / "csv")
+    write_csv(spark.range(60_000).selectExpr("id", "concat('line', if(id % 2 = 0, ' ', '\\n'), id) AS s").coalesce(1), path)
+    read = lambda **way: read_csv_by_header(spark, path, "id bigint, s string", **way)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        assert read().rdd.getNumPartitions() > 1 == read(line_breaks=True).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert read(line_breaks=True).where("s = concat('line\\n', id)").count() == 30_000
