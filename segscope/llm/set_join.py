@@ -38,6 +38,8 @@ BATCH_DOCS = 1024
 SKETCH_WORDS = 16
 COMPANY_SETS = 8192
 SKETCH_PAIRS = 1 << 19
+#: Up to this many sets, cells are compared many at a time.
+SMALL_CELL = 32
 #: Documents up to which every task gets the list of them (16 bytes each) instead of shuffling the texts.
 BROADCAST_DOCS = 1_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -49,6 +51,12 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _distinct(x: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for 64-bit numbers sorting takes a tenth of the time of ``np.unique``."""
+    x = np.sort(x)
+    return x[np.r_[True, x[1:] != x[:-1]][: len(x)]]
+
+
 def shingle_set(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct shingles.
 
@@ -63,7 +71,7 @@ def shingle_set(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndar
     joined = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
         joined = joined * ODD + hashes[k : k + len(joined)]
-    return np.unique(_mix(joined))
+    return _distinct(_mix(joined))
 
 
 def set_key(shingles: np.ndarray) -> int | None:
@@ -118,38 +126,46 @@ def signatures(sets: list[np.ndarray], min_percent: int = MIN_PERCENT) -> tuple[
     return prints[order], owner[order]
 
 
-def shingle_counts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, n_shingles, key)``; documents with equal sets have one ``key``, those with empty ones null."""
-
-    def run(batches):
-        for batch in batches:
-            sets = [shingle_set(t, shingle_words) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(set_key, sets), pa.int64())], ["doc_id", "n_shingles", "key"])
+def _packed_signatures(docs: DataFrame, buckets: int, shingle_words: int, min_percent: int) -> DataFrame:
+    """A row for each document with its set's size and key, and the signatures of all sets by bucket.
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, key long")
+    A bucket's row holds the sets' keys and sizes, how many signatures each
+    has there, and 32 bits of each signature.  The documents' own rows have
+    numbers below zero for a bucket.
+    """
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    names = ["bucket", "doc_id", "n_shingles", "key", "keys", "sizes", "counts", "prints"]
 
-
-def _packed_signatures(docs: DataFrame, buckets: int, shingle_words: int, min_percent: int) -> DataFrame:
-    """Signatures by bucket: the sets' keys and sizes, how many signatures each has there, and 32 bits of each signature."""
-    names = ["bucket", "keys", "sizes", "counts", "prints"]
+    def filled(rows: int, id_type: pa.DataType, **columns) -> pa.RecordBatch:
+        types = [pa.int64(), id_type, pa.int64(), pa.int64(), *[pa.binary()] * 4]
+        return pa.RecordBatch.from_arrays([columns[c] if c in columns else pa.nulls(rows, t) for c, t in zip(names, types)], names)
 
     def run(batches):
         for batch in batches:
             for at in range(0, len(batch), BATCH_DOCS):
-                sets = {set_key(s): s for s in (shingle_set(t, shingle_words) for t in batch.column(0)[at : at + BATCH_DOCS].to_pylist()) if len(s)}
+                ids, texts = (c[at : at + BATCH_DOCS] for c in batch.columns)
+                every = [shingle_set(t, shingle_words) for t in texts.to_pylist()]
+                own_keys = [set_key(s) for s in every]
+                spread = pa.array(-1 - np.arange(len(every)) % buckets)
+                yield filled(len(every), ids.type, bucket=spread, doc_id=ids, n_shingles=pa.array(map(len, every), pa.int64()), key=pa.array(own_keys, pa.int64()))
+                sets = {k: s for k, s in zip(own_keys, every) if k is not None}
                 prints, owner = signatures(list(sets.values()), min_percent)
                 bucket = (prints >> np.uint64(32)) % np.uint64(buckets)
                 order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
                 prints, owner, bucket = prints[order].astype("<u4"), owner[order], bucket[order]
-                keys, sizes = np.array(list(sets), np.int64), np.array([len(s) for s in sets.values()], np.int64)
+                keys, sizes = np.array(list(sets), np.int64), np.array([len(s) for s in sets.values()], "<i4")
                 cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True]) if len(bucket) else []
                 rows = []
                 for a, b in zip(cuts, cuts[1:]):
-                    own, counts = np.unique(owner[a:b], return_counts=True)
-                    rows.append((int(bucket[a]), keys[own].tobytes(), sizes[own].tobytes(), counts.astype("<i8").tobytes(), prints[a:b].tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, [pa.int64()] + [pa.binary()] * 4)], names)
+                    first = np.flatnonzero(np.r_[True, owner[a + 1 : b] != owner[a : b - 1], True])
+                    own = owner[a:b][first[:-1]]
+                    rows.append((int(bucket[a]), keys[own].tobytes(), sizes[own].tobytes(), np.diff(first).astype("<i4").tobytes(), prints[a:b].tobytes()))
+                if rows:
+                    columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), *[pa.binary()] * 4])]
+                    yield filled(len(rows), ids.type, **dict(zip(["bucket", "keys", "sizes", "counts", "prints"], columns)))
 
-    return docs.select("text").mapInArrow(run, "bucket long, keys binary, sizes binary, counts binary, prints binary")
+    schema = f"bucket long, doc_id {id_type}, n_shingles long, key long, keys binary, sizes binary, counts binary, prints binary"
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def _shared(keys: np.ndarray, sizes: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
@@ -177,28 +193,43 @@ def _shared(keys: np.ndarray, sizes: np.ndarray, prints: np.ndarray) -> pa.Recor
         keys, sizes, company = keys[stay], sizes[stay], np.repeat(company, counts)[stay]
     else:
         company = np.empty(0, np.uint64)
-    return pa.RecordBatch.from_arrays([pa.array(company.view(np.int64)), pa.array(keys), pa.array(sizes)], ["company", "key", "size"])
+    return pa.RecordBatch.from_arrays([pa.array(company.view(np.int64)), pa.array(keys), pa.array(sizes, pa.int64())], ["company", "key", "n_shingles"])
 
 
-def companies(docs: DataFrame, buckets: int, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """``(company, key, size)``: sets that share a signature, under a number for each different group of them."""
+def sets_and_companies(docs: DataFrame, buckets: int, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """``(doc_id, n_shingles, key, company)``: every document's set, and the sets that share a signature.
+
+    Equal sets have one ``key``, empty ones none.  A document's own row has no
+    ``company``.  The other rows have no ``doc_id``; they name the sets of each
+    different group that shares a signature, possibly more than once.
+    """
+    names = ["doc_id", "n_shingles", "key", "company"]
 
     def run(batches):
-        bucket, held = None, []
+        bucket, held, id_type = None, [], None
+
+        def shared():
+            found = _shared(*map(np.concatenate, zip(*held)))
+            return pa.RecordBatch.from_arrays([pa.nulls(len(found), id_type), found["n_shingles"], found["key"], found["company"]], names)
+
         for batch in batches:
-            for own, *columns in zip(*(c.to_pylist() for c in batch.columns)):
+            id_type = batch["doc_id"].type
+            own_rows = batch.filter(pa.array(batch["bucket"].to_numpy() < 0))
+            yield pa.RecordBatch.from_arrays([*(own_rows[c] for c in names[:3]), pa.nulls(len(own_rows), pa.int64())], names)
+            packed = batch.slice(len(own_rows))
+            for own, *columns in zip(*(packed[c].to_pylist() for c in ("bucket", "keys", "sizes", "counts", "prints"))):
                 if own != bucket and held:
-                    yield _shared(*map(np.concatenate, zip(*held)))
+                    yield shared()
                     held = []
                 bucket = own
-                keys, sizes, counts = (np.frombuffer(c, "<i8") for c in columns[:3])
-                held.append((np.repeat(keys, counts), np.repeat(sizes, counts), np.frombuffer(columns[3], "<u4")))
+                keys, sizes, counts, prints = (np.frombuffer(c, t) for c, t in zip(columns, ("<i8", "<i4", "<i4", "<u4")))
+                held.append((np.repeat(keys, counts), np.repeat(sizes, counts), prints))
         if held:
-            yield _shared(*map(np.concatenate, zip(*held)))
+            yield shared()
 
     packed = _packed_signatures(docs, buckets, shingle_words, min_percent)
-    shared = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "company long, key long, size long")
-    return shared.distinct()
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, key long, company long"
+    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -207,28 +238,69 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view("<u8")
 
 
-def _partners(keys: np.ndarray, sizes: np.ndarray, parts: np.ndarray, sketches: np.ndarray, min_percent: int, one_each: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Sets of different parts that may be similar by their sketches; with ``one_each`` only one partner for each set."""
+def _near(away: np.ndarray, sizes: np.ndarray, others: np.ndarray, min_percent: int) -> np.ndarray:
+    """Whether sets whose sketches differ in ``away`` bits may be similar enough."""
+    least, most = np.minimum(sizes, others), np.maximum(sizes, others)
+    return (100 * least >= min_percent * most) & (away * (100 + min_percent) <= (least + most) * (100 - min_percent))
+
+
+def _partners(sizes: np.ndarray, parts: np.ndarray, sketches: np.ndarray, min_percent: int, one_each: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Sets of different parts that may be similar by their sketches; with ``one_each`` only the first partner of each set."""
     first, second, step = [], [], max(1, SKETCH_PAIRS // len(sizes))
-    order = np.argsort(_mix(keys.view(np.uint64)))
-    sizes, parts, sketches = sizes[order], parts[order], sketches[order]
     for at in range(0, len(sizes), step):
         own = slice(at, at + step)
         away = np.zeros((len(sizes[own]), len(sizes)), np.int64)
         for word in range(SKETCH_WORDS):
             away += np.bitwise_count(sketches[own, None, word] ^ sketches[None, :, word])
-        least, most = np.minimum(sizes[own, None], sizes), np.maximum(sizes[own, None], sizes)
-        near = (parts[own, None] != parts) & (100 * least >= min_percent * most) & (away * (100 + min_percent) <= (least + most) * (100 - min_percent))
+        near = (parts[own, None] != parts) & _near(away, sizes[own, None], sizes, min_percent)
         if one_each:
             a = np.flatnonzero(near.any(axis=1))
             b = near[a].argmax(axis=1)
         else:
             a, b = np.nonzero(near)
-        first.append(order[a + at])
-        second.append(order[b])
+        first.append(a + at)
+        second.append(b)
     return np.concatenate(first), np.concatenate(second)
 
 
+def _partners_in_small_cells(cells: np.ndarray, sizes: np.ndarray, parts: np.ndarray, sketches: np.ndarray, min_percent: int, one_each: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The same within each of many small cells, whose rows follow each other: all neighbours at distance 1, then 2, and so on."""
+    first, second = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for step in range(1, len(cells)):
+        a = np.flatnonzero(cells[step:] == cells[:-step])
+        if not len(a):
+            break
+        a = a[parts[a] != parts[a + step]]
+        away = np.bitwise_count(sketches[a] ^ sketches[a + step]).sum(axis=1, dtype=np.int64)
+        a = a[_near(away, sizes[a], sizes[a + step], min_percent)]
+        first.append(a)
+        second.append(a + step)
+    a, b = np.concatenate(first), np.concatenate(second)
+    if one_each:
+        a, b = np.r_[a, b], np.r_[b, a]
+        order = np.lexsort((b, a))
+        a, b = a[order], b[order]
+        once = np.r_[True, a[1:] != a[:-1]][: len(a)]
+        a, b = a[once], b[once]
+    return a, b
+
+
+def _compared(cells: np.ndarray, keys: np.ndarray, sizes: np.ndarray, parts: np.ndarray, sketches: np.ndarray, min_percent: int, one_each: bool) -> pa.RecordBatch:
+    """Pairs of keys from whole cells."""
+    order = np.lexsort((_mix(keys.view(np.uint64)), cells))
+    cells, keys, sizes, parts, sketches = (x[order] for x in (cells, keys, sizes, parts, sketches))
+    cuts = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1], True])
+    counts = np.diff(cuts)
+    small = np.flatnonzero(np.repeat(counts <= SMALL_CELL, counts))
+    a, b = _partners_in_small_cells(cells[small], sizes[small], parts[small], sketches[small], min_percent, one_each)
+    first, second = [small[a]], [small[b]]
+    for start, end in zip(cuts[:-1][counts > SMALL_CELL], cuts[1:][counts > SMALL_CELL]):
+        a, b = _partners(sizes[start:end], parts[start:end], sketches[start:end], min_percent, one_each)
+        first.append(a + start)
+        second.append(b + start)
+    return pa.RecordBatch.from_arrays([pa.array(keys[np.concatenate(x)]) for x in (first, second)], ["a", "b"])
+
+
 def _candidates(apart: DataFrame, texts: DataFrame, min_percent: int, one_each: bool) -> DataFrame:
     """Pairs ``(a, b)`` of keys from one company but different parts that sketches do not rule out.
 
@@ -236,23 +308,21 @@ def _candidates(apart: DataFrame, texts: DataFrame, min_percent: int, one_each:
     """
 
     def run(batches):
-        cell, held = None, []
-
-        def compared():
-            *numbers, sketches = zip(*held)
-            keys, sizes, parts = map(np.array, numbers)
-            a, b = _partners(keys, sizes, parts, np.frombuffer(b"".join(sketches), "<u8").reshape(len(keys), -1), min_percent, one_each)
-            return pa.RecordBatch.from_arrays([pa.array(keys[a]), pa.array(keys[b])], ["a", "b"])
-
+        held = []
         for batch in batches:
-            for own, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if own != cell and held:
-                    yield compared()
-                    held = []
-                cell = own
-                held.append(row)
+            if not len(batch):
+                continue
+            columns = [c.to_numpy() for c in batch.columns[:4]]
+            columns.append(np.frombuffer(b"".join(batch.column(4).to_pylist()), "<u8").reshape(len(batch), -1))
+            cells = columns[0]
+            # The last cell may go on in the next batch.
+            last = int(np.searchsorted(cells, cells[-1]))
+            if last or (held and held[-1][0][-1] != cells[-1]):
+                yield _compared(*map(np.concatenate, zip(*held, [c[:last] for c in columns])), min_percent, one_each)
+                held = []
+            held.append([c[last:] for c in columns])
         if held:
-            yield compared()
+            yield _compared(*map(np.concatenate, zip(*held)), min_percent, one_each)
 
     pieces = apart.groupBy("company").agg(F.ceil(2 * F.count("*") / COMPANY_SETS).cast("int").alias("pieces"))
     piece = F.pmod(F.xxhash64("key", F.lit(1)), F.col("pieces")).cast("int")
@@ -277,7 +347,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_percent
                     if key not in sets:
                         sets[key] = shingle_set(column[row].as_py(), shingle_words)
                 a, b = (sets[key] for key in pair)
-                both = len(a) + len(b) - len(np.union1d(a, b))
+                both = len(np.intersect1d(a, b, assume_unique=True))
                 kept.append(100 * both >= min_percent * (len(a) + len(b) - both))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
@@ -334,9 +404,11 @@ def similar_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percen
     give repeated rows; a null ``doc_id`` is kept and never names a component
     that has other documents.  Other columns are ignored.
     """
-    counts = cut_lineage(shingle_counts(docs, shingle_words))
-    total = counts.agg(F.sum("n_shingles")).first()[0] or 0
-    shared = cut_lineage(companies(docs, 1 + 2 * total // BUCKET_SIGNATURES, shingle_words, min_percent))
+    # A word and the space behind it seldom take fewer than four characters.
+    shingles = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // 4
+    found = cut_lineage(sets_and_companies(docs, 1 + 2 * shingles // BUCKET_SIGNATURES, shingle_words, min_percent))
+    counts = found.where("company IS NULL").select("doc_id", "n_shingles", "key")
+    shared = cut_lineage(found.where("company IS NOT NULL").select("company", "key", F.col("n_shingles").alias("size")).distinct())
     sets = cut_lineage(counts.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("first_doc")))
     joined = _links(docs, sets, shared, shingle_words, min_percent)
     part = F.col("key")
