@@ -406,9 +406,11 @@ def similar_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percen
     """
     # A word and the space behind it seldom take fewer than four characters.
     shingles = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // 4
-    found = cut_lineage(sets_and_companies(docs, 1 + 2 * shingles // BUCKET_SIGNATURES, shingle_words, min_percent))
-    counts = found.where("company IS NULL").select("doc_id", "n_shingles", "key")
-    shared = cut_lineage(found.where("company IS NOT NULL").select("company", "key", F.col("n_shingles").alias("size")).distinct())
+    found = sets_and_companies(docs, 1 + 2 * shingles // BUCKET_SIGNATURES, shingle_words, min_percent)
+    # Equal rows shrink to one before they are written: companies found in several buckets, and repeated documents.
+    found = cut_lineage(found.groupBy(*found.columns).agg(F.count("*").alias("copies")))
+    counts = found.where("company IS NULL").select("doc_id", "n_shingles", "key", "copies")
+    shared = found.where("company IS NOT NULL").select("company", "key", F.col("n_shingles").alias("size"))
     sets = cut_lineage(counts.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("first_doc")))
     joined = _links(docs, sets, shared, shingle_words, min_percent)
     part = F.col("key")
@@ -419,4 +421,5 @@ def similar_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percen
     # Written first, so that Spark can split the join where very many documents are copies.
     named = cut_lineage(sets.join(least, "part").select("key", "component_id"))
     own = F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return counts.join(named, "key", "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    result = counts.join(named, "key", "left").select("doc_id", "n_shingles", own.alias("component_id"), "copies")
+    return result.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "copy")
