@@ -38,8 +38,6 @@ BATCH_DOCS = 1024
 SKETCH_WORDS = 16
 COMPANY_SETS = 8192
 SKETCH_PAIRS = 1 << 19
-#: Up to this many sets, cells are compared many at a time.
-SMALL_CELL = 32
 #: Documents up to which every task gets the list of them (16 bytes each) instead of shuffling the texts.
 BROADCAST_DOCS = 1_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -51,12 +49,6 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _distinct(x: np.ndarray) -> np.ndarray:
-    """The sorted distinct values; for 64-bit numbers sorting takes a tenth of the time of ``np.unique``."""
-    x = np.sort(x)
-    return x[np.r_[True, x[1:] != x[:-1]][: len(x)]]
-
-
 def shingle_set(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct shingles.
 
@@ -71,7 +63,7 @@ def shingle_set(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndar
     joined = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
         joined = joined * ODD + hashes[k : k + len(joined)]
-    return _distinct(_mix(joined))
+    return np.unique(_mix(joined))
 
 
 def set_key(shingles: np.ndarray) -> int | None:
@@ -215,69 +207,28 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view("<u8")
 
 
-def _near(away: np.ndarray, sizes: np.ndarray, others: np.ndarray, min_percent: int) -> np.ndarray:
-    """Whether sets whose sketches differ in ``away`` bits may be similar enough."""
-    least, most = np.minimum(sizes, others), np.maximum(sizes, others)
-    return (100 * least >= min_percent * most) & (away * (100 + min_percent) <= (least + most) * (100 - min_percent))
-
-
-def _partners(sizes: np.ndarray, parts: np.ndarray, sketches: np.ndarray, min_percent: int, one_each: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Sets of different parts that may be similar by their sketches; with ``one_each`` only the first partner of each set."""
+def _partners(keys: np.ndarray, sizes: np.ndarray, parts: np.ndarray, sketches: np.ndarray, min_percent: int, one_each: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Sets of different parts that may be similar by their sketches; with ``one_each`` only one partner for each set."""
     first, second, step = [], [], max(1, SKETCH_PAIRS // len(sizes))
+    order = np.argsort(_mix(keys.view(np.uint64)))
+    sizes, parts, sketches = sizes[order], parts[order], sketches[order]
     for at in range(0, len(sizes), step):
         own = slice(at, at + step)
         away = np.zeros((len(sizes[own]), len(sizes)), np.int64)
         for word in range(SKETCH_WORDS):
             away += np.bitwise_count(sketches[own, None, word] ^ sketches[None, :, word])
-        near = (parts[own, None] != parts) & _near(away, sizes[own, None], sizes, min_percent)
+        least, most = np.minimum(sizes[own, None], sizes), np.maximum(sizes[own, None], sizes)
+        near = (parts[own, None] != parts) & (100 * least >= min_percent * most) & (away * (100 + min_percent) <= (least + most) * (100 - min_percent))
         if one_each:
             a = np.flatnonzero(near.any(axis=1))
             b = near[a].argmax(axis=1)
         else:
             a, b = np.nonzero(near)
-        first.append(a + at)
-        second.append(b)
+        first.append(order[a + at])
+        second.append(order[b])
     return np.concatenate(first), np.concatenate(second)
 
 
-def _partners_in_small_cells(cells: np.ndarray, sizes: np.ndarray, parts: np.ndarray, sketches: np.ndarray, min_percent: int, one_each: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The same within each of many small cells, whose rows follow each other: all neighbours at distance 1, then 2, and so on."""
-    first, second = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for step in range(1, len(cells)):
-        a = np.flatnonzero(cells[step:] == cells[:-step])
-        if not len(a):
-            break
-        a = a[parts[a] != parts[a + step]]
-        away = np.bitwise_count(sketches[a] ^ sketches[a + step]).sum(axis=1, dtype=np.int64)
-        a = a[_near(away, sizes[a], sizes[a + step], min_percent)]
-        first.append(a)
-        second.append(a + step)
-    a, b = np.concatenate(first), np.concatenate(second)
-    if one_each:
-        a, b = np.r_[a, b], np.r_[b, a]
-        order = np.lexsort((b, a))
-        a, b = a[order], b[order]
-        once = np.r_[True, a[1:] != a[:-1]][: len(a)]
-        a, b = a[once], b[once]
-    return a, b
-
-
-def _compared(cells: np.ndarray, keys: np.ndarray, sizes: np.ndarray, parts: np.ndarray, sketches: np.ndarray, min_percent: int, one_each: bool) -> pa.RecordBatch:
-    """Pairs of keys from whole cells."""
-    order = np.lexsort((_mix(keys.view(np.uint64)), cells))
-    cells, keys, sizes, parts, sketches = (x[order] for x in (cells, keys, sizes, parts, sketches))
-    cuts = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1], True])
-    counts = np.diff(cuts)
-    small = np.flatnonzero(np.repeat(counts <= SMALL_CELL, counts))
-    a, b = _partners_in_small_cells(cells[small], sizes[small], parts[small], sketches[small], min_percent, one_each)
-    first, second = [small[a]], [small[b]]
-    for start, end in zip(cuts[:-1][counts > SMALL_CELL], cuts[1:][counts > SMALL_CELL]):
-        a, b = _partners(sizes[start:end], parts[start:end], sketches[start:end], min_percent, one_each)
-        first.append(a + start)
-        second.append(b + start)
-    return pa.RecordBatch.from_arrays([pa.array(keys[np.concatenate(x)]) for x in (first, second)], ["a", "b"])
-
-
 def _candidates(apart: DataFrame, texts: DataFrame, min_percent: int, one_each: bool) -> DataFrame:
     """Pairs ``(a, b)`` of keys from one company but different parts that sketches do not rule out.
 
@@ -285,21 +236,23 @@ def _candidates(apart: DataFrame, texts: DataFrame, min_percent: int, one_each:
     """
 
     def run(batches):
-        held = []
+        cell, held = None, []
+
+        def compared():
+            *numbers, sketches = zip(*held)
+            keys, sizes, parts = map(np.array, numbers)
+            a, b = _partners(keys, sizes, parts, np.frombuffer(b"".join(sketches), "<u8").reshape(len(keys), -1), min_percent, one_each)
+            return pa.RecordBatch.from_arrays([pa.array(keys[a]), pa.array(keys[b])], ["a", "b"])
+
         for batch in batches:
-            if not len(batch):
-                continue
-            columns = [c.to_numpy() for c in batch.columns[:4]]
-            columns.append(np.frombuffer(b"".join(batch.column(4).to_pylist()), "<u8").reshape(len(batch), -1))
-            cells = columns[0]
-            # The last cell may go on in the next batch.
-            last = int(np.searchsorted(cells, cells[-1]))
-            if last or (held and held[-1][0][-1] != cells[-1]):
-                yield _compared(*map(np.concatenate, zip(*held, [c[:last] for c in columns])), min_percent, one_each)
-                held = []
-            held.append([c[last:] for c in columns])
+            for own, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if own != cell and held:
+                    yield compared()
+                    held = []
+                cell = own
+                held.append(row)
         if held:
-            yield _compared(*map(np.concatenate, zip(*held)), min_percent, one_each)
+            yield compared()
 
     pieces = apart.groupBy("company").agg(F.ceil(2 * F.count("*") / COMPANY_SETS).cast("int").alias("pieces"))
     piece = F.pmod(F.xxhash64("key", F.lit(1)), F.col("pieces")).cast("int")
@@ -324,7 +277,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_percent
                     if key not in sets:
                         sets[key] = shingle_set(column[row].as_py(), shingle_words)
                 a, b = (sets[key] for key in pair)
-                both = len(np.intersect1d(a, b, assume_unique=True))
+                both = len(a) + len(b) - len(np.union1d(a, b))
                 kept.append(100 * both >= min_percent * (len(a) + len(b) - both))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
