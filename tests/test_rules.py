@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from segscope.functions.numeric import round_half_even, sql_parse_number
 from segscope.operators.forest import NodeForest
 from segscope.operators.kmeans import polish
-from segscope.operators.quantiles import exact_quantiles
+from segscope.operators.quantiles import column_order_statistics, exact_quantiles
 from segscope.operators.scoring import parse
 from segscope.operators.silhouette import centre_silhouettes
 from segscope.plans import cleaning_jobs, model_jobs, scoring_jobs, segment_jobs, source_jobs, stream_jobs
@@ -117,3 +117,14 @@ def many_files(spark, sf_small, tmp_path_factory):
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
 def test_tables_of_many_files_give_the_same_result(spark, sf_small, many_files, job):
     assert sorted(map(str, job(spark, many_files).collect())) == sorted(map(str, job(spark, sf_small).collect()))
+
+
+def test_ranks_of_many_columns_are_found_without_unpivoting(spark):
+    rng = np.random.default_rng(3)
+    a = np.concatenate([rng.normal(size=900) * 1e3, [-0.0, 0.0, 1e-300, -1e300]])
+    b = rng.integers(-3, 4, size=len(a))
+    rows = [(float(x), None if i % 5 == 0 else int(y)) for i, (x, y) in enumerate(zip(a, b))]
+    df = spark.createDataFrame(rows, "a double, b int").repartition(5)
+    known = {"a": sorted(r[0] for r in rows), "b": sorted(r[1] for r in rows if r[1] is not None)}
+    wanted = {c: {0, 1, len(v) // 4, len(v) // 2, len(v) - 1} for c, v in known.items()}
+    assert column_order_statistics(df, wanted) == {c: {r: known[c][r] for r in ranks} for c, ranks in wanted.items()}
