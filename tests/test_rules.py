@@ -128,3 +128,10 @@ def test_ranks_of_many_columns_are_found_without_unpivoting(spark):
     known = {"a": sorted(r[0] for r in rows), "b": sorted(r[1] for r in rows if r[1] is not None)}
     wanted = {c: {0, 1, len(v) // 4, len(v) // 2, len(v) - 1} for c, v in known.items()}
     assert column_order_statistics(df, wanted) == {c: {r: known[c][r] for r in ranks} for c, ranks in wanted.items()}
+
+
+def test_centre_silhouettes_place_rows_of_a_labelling_without_a_column(spark):
+    z = spark.createDataFrame([(0.0, 0), (1.0, 0), (2.0, 0), (5.0, 1)], "a double, given int")
+    centres = [[0.0], [4.0]]
+    got = centre_silhouettes(z, ["a"], {"given": centres, "nearest": centres})
+    assert got["nearest"] == got["given"] == pytest.approx((1 + 2 / 3 + 0 + 4 / 5) / 4)
