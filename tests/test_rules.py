@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from segscope.functions.numeric import round_half_even, sql_parse_number
 from segscope.operators.forest import NodeForest
-from segscope.operators.kmeans import polish
+from segscope.operators.kmeans import nearest, polish
+from segscope.operators.lloyd import Run, lloyd
 from segscope.operators.quantiles import column_order_statistics, exact_quantiles
 from segscope.operators.scoring import parse
 from segscope.operators.silhouette import centre_silhouettes
@@ -135,3 +136,12 @@ def test_centre_silhouettes_place_rows_of_a_labelling_without_a_column(spark):
     centres = [[0.0], [4.0]]
     got = centre_silhouettes(z, ["a"], {"given": centres, "nearest": centres})
     assert got["nearest"] == got["given"] == pytest.approx((1 + 2 / 3 + 0 + 4 / 5) / 4)
+
+
+def test_equally_near_centres_share_no_row(spark):
+    z = spark.createDataFrame([(-1.0,), (0.0,), (1.0,)], "a double")
+    assert [r["c"] for r in z.select("a", nearest([[-1.0], [1.0]], ["a"]).alias("c")).orderBy("a").collect()] == [0, 0, 1]
+    run = Run(2, 1, np.array([[-1.0], [1.0]]))
+    lloyd(z, ["a"], [run], max_iter=1, must_settle=False)
+    assert run.centres.tolist() == [[-0.5], [1.0]] and run.cost == pytest.approx(1.0)
+    assert polish(z, ["a"], [[-1.0], [1.0]]) == [[-0.5], [1.0]]
