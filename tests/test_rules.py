@@ -14,7 +14,7 @@ from segscope.operators.kmeans import nearest, polish
 from segscope.operators.lloyd import Run, lloyd
 from segscope.operators.quantiles import column_order_statistics, exact_quantiles
 from segscope.operators.scoring import parse
-from segscope.operators.silhouette import centre_silhouettes
+from segscope.operators.silhouette import block_count, centre_silhouettes, silhouettes
 from segscope.plans import cleaning_jobs, model_jobs, scoring_jobs, segment_jobs, source_jobs, stream_jobs
 from segscope.schema import FEATURES
 from segscope.sources.profile_load import validate
@@ -145,3 +145,14 @@ def test_equally_near_centres_share_no_row(spark):
     lloyd(z, ["a"], [run], max_iter=1, must_settle=False)
     assert run.centres.tolist() == [[-0.5], [1.0]] and run.cost == pytest.approx(1.0)
     assert polish(z, ["a"], [[-1.0], [1.0]]) == [[-0.5], [1.0]]
+
+
+def test_copies_for_scoring_every_pair_do_not_grow_with_the_rows(spark):
+    assert [block_count(n) for n in (1, 8_192, 100_000, 2_000_000)] == [1, 1, 8, 8]
+    x = np.random.default_rng(5).normal(size=(1300, 2))
+    rows = [(i, float(a), float(b), i % 2) for i, (a, b) in enumerate(x)]
+    away, c = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2)), np.arange(len(x)) % 2
+    own, other = away[:, c == 0].sum(axis=1), away[:, c == 1].sum(axis=1)
+    own, other = np.where(c == 0, own, other) / 649, np.where(c == 0, other, own) / 650
+    got = silhouettes(spark.createDataFrame(rows, "id long, a double, b double, c int"), "id", ["a", "b"], ["c"])
+    assert got["c"]["silhouette"] == pytest.approx(((other - own) / np.maximum(own, other)).mean(), abs=1e-6)
