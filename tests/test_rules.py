@@ -12,7 +12,7 @@ from segscope.functions.numeric import round_half_even, sql_parse_number
 from segscope.operators.forest import NodeForest
 from segscope.operators.kmeans import nearest, polish
 from segscope.operators.lloyd import Run, lloyd
-from segscope.operators.quantiles import column_order_statistics, exact_quantiles
+from segscope.operators.quantiles import column_order_statistics, exact_quantiles, median_filled_quantiles
 from segscope.operators.scoring import parse
 from segscope.operators.silhouette import block_count, centre_silhouettes, silhouettes
 from segscope.plans import cleaning_jobs, model_jobs, scoring_jobs, segment_jobs, source_jobs, stream_jobs
@@ -156,3 +156,19 @@ def test_copies_for_scoring_every_pair_do_not_grow_with_the_rows(spark):
     own, other = np.where(c == 0, own, other) / 649, np.where(c == 0, other, own) / 650
     got = silhouettes(spark.createDataFrame(rows, "id long, a double, b double, c int"), "id", ["a", "b"], ["c"])
     assert got["c"]["silhouette"] == pytest.approx(((other - own) / np.maximum(own, other)).mean(), abs=1e-6)
+
+
+@pytest.mark.parametrize("exact_limit", [5, 1_000_000])
+def test_quantiles_after_filling_gaps_match_numpy(spark, exact_limit):
+    rng = np.random.default_rng(3)
+    # Made-up columns: few and many gaps, with ties, an even and an odd number of values, and no value at all.
+    columns = {"a": (60, 1), "b": (31, 20), "c": (8, 1000), "d": (1, 9), "e": (0, 1)}
+    data = {c: [float(v) for v in rng.integers(0, top, n)] + [None] * (60 - n) for c, (n, top) in columns.items()}
+    df = spark.createDataFrame(list(zip(*data.values())), ", ".join(f"{c} double" for c in data))
+    got = median_filled_quantiles(df, list(data), {"q1": 0.25, "q2": 0.5, "q3": 0.75}, exact_limit=exact_limit)
+    assert got.pop("e") == {"n": 60, "median": None, "q1": None, "q2": None, "q3": None}
+    for c, row in got.items():
+        values = [v for v in data[c] if v is not None]
+        filled = values + [np.median(values)] * (60 - len(values))
+        assert [row["n"], row["median"]] == [60, np.median(values)]
+        assert [row["q1"], row["q2"], row["q3"]] == pytest.approx(list(np.quantile(filled, [0.25, 0.5, 0.75])), abs=1e-12)
