@@ -322,3 +322,14 @@ def test_segments_on_some_columns_are_numbered_by_spend(spark, sf_small, tmp_pat
     assert spend == sorted(spend) and len(spend) == len(model.centres) and model.features == ["age", "devices"]
     assert got.join(cleaned.select(KEY, model.assign().alias("again")), KEY).where("cluster <> again").count() == 0
     assert got.count() == cleaned.count()
+
+
+def test_sampled_silhouette_matches_brute_force_for_far_away_points(spark):
+    rng = np.random.default_rng(7)
+    # Made-up points far from the origin, where single precision is coarse; nearly all of them are scored.
+    x, labels = rng.normal(size=(600, 2)) + 1e5, rng.integers(0, 3, 600)
+    x += labels[:, None] * 3.0
+    df = spark.createDataFrame([(i, *map(float, p), int(c)) for i, (p, c) in enumerate(zip(x, labels))], "id bigint, x double, y double, c int")
+    got = silhouettes(df, "id", ["x", "y"], ["c"], sample_size=599)["c"]
+    assert 560 < got["scored_rows"] <= 600
+    assert got["silhouette"] == pytest.approx(brute_silhouette(x, labels), abs=0.01)
