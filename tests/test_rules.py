@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segscope.functions.numeric import round_half_even, sql_parse_number
+from segscope.operators import quantiles
 from segscope.operators.forest import NodeForest
 from segscope.operators.kmeans import nearest, polish
 from segscope.operators.lloyd import Run, lloyd
@@ -131,6 +132,17 @@ def test_ranks_of_many_columns_are_found_without_unpivoting(spark):
     assert column_order_statistics(df, wanted) == {c: {r: known[c][r] for r in ranks} for c, ranks in wanted.items()}
 
 
+def test_counting_stops_once_the_values_left_are_equal(spark, monkeypatch):
+    passes, count = [], quantiles._count_bins
+    monkeypatch.setattr(quantiles, "_count_bins", lambda prefixes, width, left: passes.append(len(prefixes)) or count(prefixes, width, left))
+    # Prices share their first bits only with few others; the neighbours of 1.0 differ from it in the last bit.
+    close = [1.0, float(np.nextafter(1.0, 2.0)), float(np.nextafter(1.0, 0.0))]
+    df = spark.createDataFrame([(i / 100, close[i % 3], 7.0) for i in range(300)], "price double, close double, same double").repartition(4)
+    got = column_order_statistics(df, {"price": {0, 150}, "close": {0, 150, 299}, "same": {9}})
+    assert got == {"price": {0: 0.0, 150: 1.5}, "close": {0: close[2], 150: 1.0, 299: close[1]}, "same": {9: 7.0}}
+    assert passes == [3, 2, 1, 1, 1]
+
+
 def test_centre_silhouettes_place_rows_of_a_labelling_without_a_column(spark):
     z = spark.createDataFrame([(0.0, 0), (1.0, 0), (2.0, 0), (5.0, 1)], "a double, given int")
     centres = [[0.0], [4.0]]
