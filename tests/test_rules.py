@@ -13,6 +13,7 @@ from segscope.operators import quantiles
 from segscope.operators.forest import NodeForest
 from segscope.operators.kmeans import nearest, polish
 from segscope.operators.lloyd import Run, lloyd
+from segscope.operators.model import SegmentModel
 from segscope.operators.quantiles import column_order_statistics, exact_quantiles, median_filled_quantiles
 from segscope.operators.scoring import parse
 from segscope.operators.silhouette import block_count, centre_silhouettes, silhouettes
@@ -143,6 +144,16 @@ def test_counting_stops_once_the_values_left_are_equal(spark, monkeypatch):
     assert passes == [3, 2, 1, 1, 1]
 
 
+def test_distance_to_the_own_centre(spark):
+    model = SegmentModel(1, 2, ["a", "b"], [1.0, 0.0], [2.0, 1.0], [[1.0, 0.0], [5.0, 3.0]])
+    rows = spark.createDataFrame([(3.0, 0.0, 0), (3.0, 0.0, 1), (None, 1.0, 0), (1.0, 1.0, None)], "a double, b double, cluster int")
+    away = rows.select(model.distance_to_own().alias("d"))
+    assert [r["d"] for r in away.collect()] == [1.0, 10.0, None, None]
+    # However many centres there are, the plan does not spell them out.
+    many = SegmentModel(1, 500, ["a", "b"], [1.0, 0.0], [2.0, 1.0], [[float(c), 0.0] for c in range(500)])
+    assert len(str(rows.select(many.distance_to_own())._jdf.queryExecution().analyzed())) < 5_000
+
+
 def test_centre_silhouettes_place_rows_of_a_labelling_without_a_column(spark):
     z = spark.createDataFrame([(0.0, 0), (1.0, 0), (2.0, 0), (5.0, 1)], "a double, given int")
     centres = [[0.0], [4.0]]
