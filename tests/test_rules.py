@@ -170,6 +170,27 @@ def test_equally_near_centres_share_no_row(spark):
     assert polish(z, ["a"], [[-1.0], [1.0]]) == [[-0.5], [1.0]]
 
 
+def test_steps_read_the_rows_once(spark):
+    read, x = spark.sparkContext.accumulator(0), np.random.default_rng(3).normal(size=(500, 2))
+
+    def counted(batches):
+        for pdf in batches:
+            read.add(len(pdf))
+            yield pdf
+
+    z = spark.createDataFrame(x.tolist(), "a double, b double").mapInPandas(counted, "a double, b double")
+    runs = [Run(k, 1, x[:k].copy()) for k in (2, 3, 40)]
+    lloyd(z, ["a", "b"], runs, max_iter=4, must_settle=False)
+    assert read.value == 500
+    for run in runs:
+        centres = x[: run.k]
+        for _ in range(4):
+            away = ((x[:, None] - centres) ** 2).sum(axis=2)
+            own = away.argmin(axis=1)
+            centres = np.array([x[own == c].mean(axis=0) if (own == c).any() else centres[c] for c in range(run.k)])
+        assert run.centres == pytest.approx(centres) and run.cost == pytest.approx(away.min(axis=1).sum())
+
+
 def test_copies_for_scoring_every_pair_do_not_grow_with_the_rows(spark):
     assert [block_count(n) for n in (1, 8_192, 100_000, 2_000_000)] == [1, 1, 8, 8]
     x = np.random.default_rng(5).normal(size=(1300, 2))
