@@ -17,6 +17,7 @@ from segscope.operators.model import SegmentModel
 from segscope.operators.quantiles import column_order_statistics, exact_quantiles, median_filled_quantiles
 from segscope.operators.scoring import parse
 from segscope.operators.silhouette import block_count, centre_silhouettes, silhouettes
+from segscope.operators.ward import ward
 from segscope.plans import cleaning_jobs, model_jobs, scoring_jobs, segment_jobs, source_jobs, stream_jobs
 from segscope.schema import FEATURES
 from segscope.sources.profile_load import validate
@@ -191,6 +192,13 @@ def test_steps_read_the_rows_once(spark):
         assert run.centres == pytest.approx(centres) and run.cost == pytest.approx(away.min(axis=1).sum())
 
 
+def test_ward_labels_each_row_of_a_repeated_key_once(spark):
+    z = spark.createDataFrame([(1, 0.0), (1, 0.1), (None, 9.0), (2, 9.1)], "id long, a double")
+    found = ward(z, "id", ["a"], 2)
+    groups = {r["a"]: r["cluster"] for r in found.labelled.collect()}
+    assert found.labelled.count() == 4 and groups[0.0] == groups[0.1] != groups[9.0] == groups[9.1]
+
+
 def test_copies_for_scoring_every_pair_do_not_grow_with_the_rows(spark):
     assert [block_count(n) for n in (1, 8_192, 100_000, 2_000_000)] == [1, 1, 8, 8]
     x = np.random.default_rng(5).normal(size=(1300, 2))
